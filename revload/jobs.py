@@ -12,9 +12,12 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revload.operators import cleaning, reports, revenue, support, timeline
-from revload.plans import gold
-from revload.sources import tables
+from revload.operators import (cleaning, quality, reports, revenue, sketches, support, timeline,
+                               versions)
+from revload.plans import gold, incremental, medallion
+from revload.schemas import BRONZE, GOLD
+from revload.session import storage_root
+from revload.sources import landing, layers, tables
 
 AS_OF_CONF = "revload.asOf"
 # The reporting date of the current data deliveries.
@@ -234,3 +237,191 @@ def off_calendar_tickets(spark: SparkSession, folder: str) -> DataFrame:
     bounds = timeline.calendar_bounds(tables.raw_subscriptions(spark, folder), as_of(spark))
     return support.off_calendar_tickets(tables.raw_support_tickets(spark, folder),
                                         _silver_companies(spark, folder), bounds)
+
+
+# --- data quality -------------------------------------------------------------
+
+def _raws(spark, folder):
+    return (tables.raw_companies(spark, folder), tables.raw_subscriptions(spark, folder),
+            tables.raw_support_tickets(spark, folder))
+
+
+def validate_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Five checks over the raw tables (NULL fails)."""
+    return quality.validate_sources(*_raws(spark, folder))
+
+
+def validate_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight checks over the four silver tables."""
+    comp, subs, tick = _raws(spark, folder)
+    return quality.validate_silver(cleaning.clean_companies(comp), cleaning.clean_subscriptions(subs),
+                                   cleaning.parse_ticket_telemetry(tick),
+                                   timeline.month_calendar(subs, as_of(spark)), as_of(spark))
+
+
+def validate_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Grain, sign and flag checks over the gold table."""
+    return quality.validate_gold(_gold(spark, folder))
+
+
+def check_unique_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Key uniqueness of the raw tables and the landed lines."""
+    comp, subs, tick = _raws(spark, folder)
+    return quality.check_unique_key({
+        "raw_companies": (comp, ["company_id"]),
+        "raw_subscriptions": (subs, ["subscription_id"]),
+        "raw_support_tickets": (tick, ["ticket_id"]),
+        "landing_lines": (tables.landing_lines(spark, folder), ["source_file", "line_no"]),
+    })
+
+
+def check_numeric_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    _, subs, tick = _raws(spark, folder)
+    return quality.check_numeric_bounds(subs, tick)
+
+
+def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    _, subs, tick = _raws(spark, folder)
+    return quality.check_accepted_values(subs, tick)
+
+
+def check_no_future_dates(spark: SparkSession, folder: str) -> DataFrame:
+    _, subs, tick = _raws(spark, folder)
+    return quality.check_no_future_dates(timeline.month_calendar(subs, as_of(spark)), tick,
+                                         as_of(spark))
+
+
+def check_company_references(spark: SparkSession, folder: str) -> DataFrame:
+    comp, subs, tick = _raws(spark, folder)
+    return quality.check_company_references(comp, {"raw_subscriptions": subs,
+                                                   "raw_support_tickets": tick})
+
+
+def quarantine_bad_telemetry(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows with invalid telemetry, stored as the quarantine table."""
+    bad = quality.quarantine_bad_telemetry(tables.raw_support_tickets(spark, folder))
+    return layers.write_layer_table(spark, bad, "quarantine", "bad_telemetry", storage_root(spark))
+
+
+# --- current versions ------------------------------------------------------
+
+def dedup_support_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.dedup_support_tickets(tables.raw_support_tickets(spark, folder))
+
+
+def _merge_current(spark, table: str, merge, deliveries: DataFrame) -> DataFrame:
+    root = storage_root(spark)
+    current = (layers.read_layer_table(spark, "current", table)
+               if layers.table_exists(spark, "current", table) else None)
+    merged = layers.cut_lineage(merge(current, deliveries))
+    return layers.write_layer_table(spark, merged, "current", table, root)
+
+
+def upsert_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all company exports into the stored current company table."""
+    return _merge_current(spark, "companies", versions.upsert_companies,
+                          tables.raw_companies(spark, folder))
+
+
+def upsert_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all subscription extracts into the stored current subscription table."""
+    return _merge_current(spark, "subscriptions", versions.upsert_subscriptions,
+                          tables.raw_subscriptions(spark, folder))
+
+
+def open_ticket_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Open tickets per company as of the reporting date."""
+    landed = support.landed_before(tables.raw_support_tickets(spark, folder), as_of(spark))
+    return support.open_ticket_backlog(versions.dedup_support_tickets(landed))
+
+
+# --- sketches ---------------------------------------------------------------
+
+def approx_resolution_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_resolution_percentiles(tables.raw_support_tickets(spark, folder),
+                                                  _silver_companies(spark, folder))
+
+
+def approx_distinct_ticketing_companies(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_ticketing_companies(tables.raw_support_tickets(spark, folder))
+
+
+def approx_top_support_companies(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_top_support_companies(tables.raw_support_tickets(spark, folder))
+
+
+# --- landed files and layer tables -------------------------------------------
+
+def _ingest(spark: SparkSession, folder: str, kind: str, table: str) -> DataFrame:
+    rows, rejected = landing.ingest_landed(tables.landing_lines(spark, folder), kind)
+    root = storage_root(spark)
+    layers.write_layer_table(spark, rejected, BRONZE, f"rejected_{kind}_files", root)
+    return layers.write_layer_table(spark, rows, BRONZE, table, root)
+
+
+def ingest_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed company files into bronze raw_companies (bad files rejected whole)."""
+    return _ingest(spark, folder, "companies", "raw_companies")
+
+
+def ingest_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed subscription files into bronze raw_subscriptions."""
+    return _ingest(spark, folder, "subscriptions", "raw_subscriptions")
+
+
+def ingest_support_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed ticket files into bronze raw_support_tickets."""
+    return _ingest(spark, folder, "tickets", "raw_support_tickets")
+
+
+def check_csv_headers(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.check_csv_headers(tables.landing_lines(spark, folder))
+
+
+def quarantine_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Malformed landed lines, stored as the quarantine table."""
+    bad = landing.quarantine_malformed_lines(tables.landing_lines(spark, folder))
+    return layers.write_layer_table(spark, bad, "quarantine", "malformed_lines", storage_root(spark))
+
+
+def write_layer_table(spark: SparkSession, folder: str) -> DataFrame:
+    """raw_subscriptions stored as 1_bronze.raw_subscriptions and read back."""
+    return layers.write_layer_table(spark, tables.raw_subscriptions(spark, folder), BRONZE,
+                                    "raw_subscriptions", storage_root(spark))
+
+
+def read_layer_table(spark: SparkSession, folder: str) -> DataFrame:
+    """raw_companies stored once as 1_bronze.raw_companies, read by name."""
+    layers.write_layer_table(spark, tables.raw_companies(spark, folder), BRONZE, "raw_companies",
+                             storage_root(spark))
+    return layers.read_layer_table(spark, BRONZE, "raw_companies")
+
+
+def medallion_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """All eight tables rebuilt; rows stored per table."""
+    comp, subs, tick = _raws(spark, folder)
+    return medallion.refresh(spark, comp, subs, tick, storage_root(spark), as_of(spark))
+
+
+# The landing time splitting the first gold build from the increment.
+INCREMENT_CUTOFF = _dt.datetime(2026, 5, 1)
+
+
+def incremental_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold built from tickets landed before the cutoff, then the later
+    tickets applied as an increment; equals a full rebuild."""
+    from revload.functions.dates import utc_instant
+    comp, subs, tick = _raws(spark, folder)
+    companies = cleaning.clean_companies(comp)
+    cutoff = utc_instant(INCREMENT_CUTOFF)
+    from pyspark.sql import functions as F
+    early, late = tick.where(F.col("landed_at") < cutoff), tick.where(F.col("landed_at") >= cutoff)
+    root = storage_root(spark)
+    gold0, state0 = incremental.initial_build(companies, subs, early, as_of(spark))
+    gold0 = layers.write_layer_table(spark, gold0, GOLD, "company_monthly_metrics", root)
+    state0 = layers.write_layer_table(spark, state0, GOLD, "support_state", root)
+    gold1, state1 = incremental.apply_increment(gold0, state0, companies, subs, tick, late,
+                                                as_of(spark))
+    gold1, state1 = layers.cut_lineage(gold1), layers.cut_lineage(state1)
+    layers.write_layer_table(spark, state1, GOLD, "support_state", root)
+    return layers.write_layer_table(spark, gold1, GOLD, "company_monthly_metrics", root)

@@ -22,9 +22,15 @@ LOAD_TYPE = "decimal(23,2)"
 def ticket_facts(raw_tickets: DataFrame, null_is_high: bool = True) -> DataFrame:
     """Per ticket row: company, UTC ticket month, is_high and hours.
 
+    Accepts raw tickets (telemetry parsed here) or silver tickets (their
+    ``priority`` column is used).
+
     ``null_is_high=False`` stops a missing priority from counting as high.
     """
-    priority = parse_telemetry("telemetry_metadata").getField("priority")
+    if "priority" in raw_tickets.columns:
+        priority = F.col("priority")
+    else:
+        priority = parse_telemetry("telemetry_metadata").getField("priority")
     high = is_high(priority)
     if not null_is_high:
         high = F.when(priority.isNull(), F.lit(0)).otherwise(high)

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from revload.functions.dates import month_of, to_date
 
-ONE_MONTH = F.expr("INTERVAL 1 MONTH")
 
 
 def calendar_bounds(subscriptions: DataFrame, as_of: _dt.date | str) -> DataFrame:
@@ -38,7 +37,7 @@ def calendar_bounds(subscriptions: DataFrame, as_of: _dt.date | str) -> DataFram
 
 def month_sequence(lo: Column, hi: Column) -> Column:
     """Array of month starts from lo to hi inclusive; NULL when a bound is NULL."""
-    return F.sequence(lo, hi, ONE_MONTH)
+    return F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))
 
 
 def month_calendar(subscriptions: DataFrame, as_of: _dt.date | str) -> DataFrame:
