@@ -425,3 +425,42 @@ def incremental_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     gold1, state1 = layers.cut_lineage(gold1), layers.cut_lineage(state1)
     layers.write_layer_table(spark, state1, GOLD, "support_state", root)
     return layers.write_layer_table(spark, gold1, GOLD, "company_monthly_metrics", root)
+
+
+# --- models -----------------------------------------------------------------
+
+def cancellation_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Cancel probability per labelled company; the hold-out AUC is stored
+    in the models.cancellation_risk_quality table."""
+    from revload.models import churn
+    comp, subs, tick = _raws(spark, folder)
+    scores, auc = churn.cancellation_risk(cleaning.clean_companies(comp), subs, tick, as_of(spark))
+    quality_row = spark.createDataFrame([(auc,)], "holdout_auc double")
+    layers.write_layer_table(spark, quality_row, "models", "cancellation_risk_quality",
+                             storage_root(spark))
+    return scores
+
+
+def company_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """K-means customer segments named sustainable or costly."""
+    from revload.models import features, segments
+    tick = tables.raw_support_tickets(spark, folder)
+    return segments.company_segments(_documented(spark, folder),
+                                     features.company_ticket_features(tick, as_of(spark)))
+
+
+def support_load_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next month's support load per industry with a one-month backtest."""
+    from revload.models import forecast
+    return forecast.support_load_forecast(_documented(spark, folder), as_of(spark))
+
+
+def priority_inference(spark: SparkSession, folder: str) -> DataFrame:
+    """Inferred priority for tickets without a valid one; hold-out accuracy
+    is stored in the models.priority_inference_quality table."""
+    from revload.models import priority
+    inferred, quality_stats = priority.priority_inference(tables.raw_support_tickets(spark, folder))
+    q = spark.createDataFrame([tuple(quality_stats.values())],
+                              "holdout_accuracy double, holdout_rows long, majority_baseline double")
+    layers.write_layer_table(spark, q, "models", "priority_inference_quality", storage_root(spark))
+    return inferred
