@@ -39,13 +39,22 @@ def strict_priority_problem(text: Column | str) -> Column:
     missing: NULL or blank text; unparseable: not a standard JSON object;
     no_priority: no top-level ``priority`` string; bad_priority: a value other
     than exactly High, Medium or Low.
+
+    Most payloads are valid, so a streaming parse with every lenient option
+    off accepts them first; only the rest are parsed into a VARIANT, whose
+    value types tell the failure reasons apart.
     """
     t = _c(text)
+    quick = F.from_json(t, "map<string,string>",
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    passes = t.rlike(r"^\s*\{") & quick.getItem("priority").isin(*PRIORITIES)
+    # Text that parses as JSON and opens with a brace is an object; testing
+    # the brace is far cheaper than deriving the document's schema.
     doc = F.try_parse_json(t)
     value = F.try_variant_get(doc, "$.priority", "variant")
-    return (F.when(t.isNull() | t.rlike(r"^\s*$"), F.lit("missing"))
-            .when(doc.isNull() | ~F.schema_of_variant(doc).startswith("OBJECT"),
-                  F.lit("unparseable"))
+    return (F.when(passes, F.lit(None).cast("string"))
+            .when(t.isNull() | t.rlike(r"^\s*$"), F.lit("missing"))
+            .when(doc.isNull() | ~t.rlike(r"^\s*\{"), F.lit("unparseable"))
             .when(value.isNull() | (F.schema_of_variant(value) != F.lit("STRING")),
                   F.lit("no_priority"))
             .when(~F.try_variant_get(doc, "$.priority", "string").isin(*PRIORITIES),

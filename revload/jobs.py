@@ -309,7 +309,14 @@ def dedup_support_tickets(spark: SparkSession, folder: str) -> DataFrame:
     return versions.dedup_support_tickets(tables.raw_support_tickets(spark, folder))
 
 
-def _merge_current(spark, table: str, merge, deliveries: DataFrame) -> DataFrame:
+def _merge_current(spark, table: str, merge, deliveries: DataFrame, folder: str) -> DataFrame:
+    """Merge deliveries into the stored current table fed from ``folder``.
+
+    Each source keeps its own current table, so deliveries of one source
+    never mix with another's.
+    """
+    import hashlib
+    table = f"{table}_{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:12]}"
     root = storage_root(spark)
     current = (layers.read_layer_table(spark, "current", table)
                if layers.table_exists(spark, "current", table) else None)
@@ -320,13 +327,13 @@ def _merge_current(spark, table: str, merge, deliveries: DataFrame) -> DataFrame
 def upsert_companies(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all company exports into the stored current company table."""
     return _merge_current(spark, "companies", versions.upsert_companies,
-                          tables.raw_companies(spark, folder))
+                          tables.raw_companies(spark, folder), folder)
 
 
 def upsert_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all subscription extracts into the stored current subscription table."""
     return _merge_current(spark, "subscriptions", versions.upsert_subscriptions,
-                          tables.raw_subscriptions(spark, folder))
+                          tables.raw_subscriptions(spark, folder), folder)
 
 
 def open_ticket_backlog(spark: SparkSession, folder: str) -> DataFrame:
