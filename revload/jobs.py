@@ -471,3 +471,9 @@ def priority_inference(spark: SparkSession, folder: str) -> DataFrame:
                               "holdout_accuracy double, holdout_rows long, majority_baseline double")
     layers.write_layer_table(spark, q, "models", "priority_inference_quality", storage_root(spark))
     return inferred
+
+
+def mrr_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly MRR bridge: new, expansion, contraction and churned MRR."""
+    subs = tables.raw_subscriptions(spark, folder)
+    return revenue.mrr_movements(subs, timeline.calendar_bounds(subs, as_of(spark)), as_of(spark))

@@ -126,3 +126,30 @@ SELECT * FROM (
            OR {_UTC_MONTH.format(c='t.created_at')} > (SELECT hi FROM bounds) THEN 'outside_calendar' END AS reason
   FROM raw_support_tickets t LEFT JOIN companies c ON c.company_id = t.company_id)
 WHERE reason IS NOT NULL"""
+
+MRR_MOVEMENTS_SQL = f"""
+WITH {CALENDAR_SQL.strip()},
+{MRR_SQL.strip()},
+pairs AS (
+  SELECT coalesce(c.metric_month, CAST(p.metric_month + INTERVAL 1 MONTH AS DATE)) AS metric_month,
+         coalesce(p.mrr, 0) AS p, coalesce(c.mrr, 0) AS c
+  FROM mrr c FULL OUTER JOIN mrr p
+    ON p.company_id = c.company_id AND CAST(p.metric_month + INTERVAL 1 MONTH AS DATE) = c.metric_month),
+per_month AS (
+  SELECT metric_month, sum(p) AS starting_mrr,
+         sum(CASE WHEN p = 0 THEN c END) AS new_mrr,
+         sum(CASE WHEN p <> 0 AND c <> 0 AND c > p THEN c - p END) AS expansion_mrr,
+         sum(CASE WHEN p <> 0 AND c <> 0 AND c < p THEN p - c END) AS contraction_mrr,
+         sum(CASE WHEN c = 0 THEN p END) AS churned_mrr, sum(c) AS ending_mrr,
+         count(*) FILTER (WHERE p = 0 AND c <> 0) AS new_companies,
+         count(*) FILTER (WHERE c = 0 AND p <> 0) AS churned_companies
+  FROM pairs GROUP BY metric_month)
+SELECT cal.months AS metric_month,
+       CAST(coalesce(starting_mrr, 0) AS DECIMAL(38,2)) AS starting_mrr,
+       CAST(coalesce(new_mrr, 0) AS DECIMAL(38,2)) AS new_mrr,
+       CAST(coalesce(expansion_mrr, 0) AS DECIMAL(38,2)) AS expansion_mrr,
+       CAST(coalesce(contraction_mrr, 0) AS DECIMAL(38,2)) AS contraction_mrr,
+       CAST(coalesce(churned_mrr, 0) AS DECIMAL(38,2)) AS churned_mrr,
+       CAST(coalesce(ending_mrr, 0) AS DECIMAL(38,2)) AS ending_mrr,
+       coalesce(new_companies, 0) AS new_companies, coalesce(churned_companies, 0) AS churned_companies
+FROM calendar cal LEFT JOIN per_month pm ON pm.metric_month = cal.months"""

@@ -129,3 +129,43 @@ def invalid_subscription_spans(subscriptions: DataFrame, as_of: _dt.date | str)
                       lambda r: r.isNotNull())
     return subscriptions.select("subscription_id", "company_id", "source_file",
                                 F.explode(failed).alias("reason"))
+
+
+def mrr_movements(subscriptions: DataFrame, bounds: DataFrame, as_of: _dt.date | str) -> DataFrame:
+    """The monthly MRR bridge over the calendar.
+
+    Per company and month, this month's MRR is compared with last month's
+    (0 where none): a company going from 0 to some MRR is new, from some to 0
+    churned; otherwise the change is expansion or contraction. Both sides are
+    the sparse per-company MRR on the same (company_id, month) key, the second
+    shifted one month, so companies are compared without a dense grid. Per
+    month, ending = starting + new + expansion - contraction - churned.
+    """
+    from revload.operators.timeline import bounds_scalars, month_sequence
+    lo, hi = bounds_scalars(bounds)
+    cur = monthly_mrr(subscriptions, as_of)
+    prev = cur.select("company_id", F.add_months("metric_month", 1).alias("metric_month"),
+                      F.col("mrr").alias("prev_mrr"))
+    zero = F.lit(0).cast("decimal(20,2)")
+    pairs = (cur.join(prev, ["company_id", "metric_month"], "full_outer")
+             .where(F.col("metric_month") <= hi)
+             .select("metric_month",
+                     F.coalesce("prev_mrr", zero).alias("p"), F.coalesce("mrr", zero).alias("c")))
+    both = (F.col("p") != 0) & (F.col("c") != 0)
+    delta = F.col("c") - F.col("p")
+    per_month = (pairs.groupBy("metric_month")
+                 .agg(F.sum("p").alias("starting_mrr"),
+                      F.sum(F.when((F.col("p") == 0), F.col("c"))).alias("new_mrr"),
+                      F.sum(F.when(both & (delta > 0), delta)).alias("expansion_mrr"),
+                      F.sum(F.when(both & (delta < 0), -delta)).alias("contraction_mrr"),
+                      F.sum(F.when(F.col("c") == 0, F.col("p"))).alias("churned_mrr"),
+                      F.sum("c").alias("ending_mrr"),
+                      F.count_if((F.col("p") == 0) & (F.col("c") != 0)).alias("new_companies"),
+                      F.count_if((F.col("c") == 0) & (F.col("p") != 0)).alias("churned_companies")))
+    months = bounds.select(F.explode(month_sequence(F.col("lo"), F.col("hi"))).alias("metric_month"))
+    money = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("decimal(38,2)").alias(c)
+    return (months.join(per_month, "metric_month", "left")
+            .select("metric_month", money("starting_mrr"), money("new_mrr"), money("expansion_mrr"),
+                    money("contraction_mrr"), money("churned_mrr"), money("ending_mrr"),
+                    F.coalesce("new_companies", F.lit(0)).cast("bigint").alias("new_companies"),
+                    F.coalesce("churned_companies", F.lit(0)).cast("bigint").alias("churned_companies")))

@@ -193,3 +193,19 @@ def test_toxic_flag_compares_exactly(spark):
     flags = {r["industry"]: (r["is_toxic"], r["load_per_mrr"]) for r in reports.toxic_segment_flag(dense).collect()}
     assert flags["A"] == (False, Decimal("0.300000"))
     assert flags["B"][0] and flags["C"] == (True, None)
+
+
+def test_mrr_bridge_adds_up(spark):
+    subs = subs_df(spark, [("S1", "C1", 100, "active", D(2026, 1, 1), D(2026, 3, 31)),
+                           ("S2", "C1", 50, "active", D(2026, 2, 1), None),
+                           ("S3", "C2", 30, "active", D(2026, 2, 1), D(2026, 2, 28))])
+    rows = {r["metric_month"].month: r for r in
+            revenue.mrr_movements(subs, timeline.calendar_bounds(subs, AS_OF), AS_OF).collect()}
+    assert set(rows) == {1, 2, 3, 4, 5, 6}
+    assert rows[1]["new_mrr"] == Decimal("100.00") and rows[1]["new_companies"] == 1
+    assert (rows[2]["expansion_mrr"], rows[2]["new_mrr"]) == (Decimal("50.00"), Decimal("30.00"))
+    assert (rows[3]["churned_mrr"], rows[3]["churned_companies"]) == (Decimal("30.00"), 1)
+    assert rows[4]["contraction_mrr"] == Decimal("100.00") and rows[4]["ending_mrr"] == Decimal("50.00")
+    for r in rows.values():
+        assert r["ending_mrr"] == (r["starting_mrr"] + r["new_mrr"] + r["expansion_mrr"]
+                                   - r["contraction_mrr"] - r["churned_mrr"])
