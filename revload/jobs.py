@@ -106,8 +106,10 @@ def support_load_score(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_support_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Grid with support metrics, NULL where no tickets."""
-    return support.attach_support_metrics(company_month_grid(spark, folder),
-                                          support_load_score(spark, folder))
+    bounds = timeline.calendar_bounds(tables.raw_subscriptions(spark, folder), as_of(spark))
+    lo, hi = timeline.bounds_scalars(bounds)
+    return support.attach_support_metrics(_silver_companies(spark, folder),
+                                          support_load_score(spark, folder), lo, hi)
 
 
 def zero_fill_metrics(spark: SparkSession, folder: str) -> DataFrame:

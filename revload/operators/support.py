@@ -52,49 +52,77 @@ def support_load_score(raw_tickets: DataFrame, null_is_high: bool = True) -> Dat
                  .cast(LOAD_TYPE).alias("support_load_score")))
 
 
-def attach_support_metrics(grid: DataFrame, support: DataFrame) -> DataFrame:
-    """Grid rows with their month's support metrics; NULL where none match."""
-    s = support.withColumnRenamed("ticket_month", "metric_month")
-    return grid.join(s, ["company_id", "metric_month"], "left").select(
-        "company_id", "company_name", "industry", "metric_month",
-        "priority_tickets", "support_load_score")
+def attach_support_metrics(companies: DataFrame, support: DataFrame, lo: Column, hi: Column) -> DataFrame:
+    """Every company and calendar month with that month's support metrics,
+    NULL where the company filed no tickets that month.
 
-
-def zero_fill_metrics(grid: DataFrame, mrr: DataFrame, support: DataFrame) -> DataFrame:
-    """The dense company-month table, missing MRR and support metrics as 0.
-
-    All three inputs are keyed by (company_id, metric_month) and joined on
-    that key, so each is hash-partitioned once and the joins line up.
+    Support rows of unregistered or NULL companies and of months outside the
+    calendar match no grid row. Like the dense table, the grid is generated
+    after a per-company join, so it is never shuffled.
     """
-    s = support.withColumnRenamed("ticket_month", "metric_month")
-    return (grid
-            .join(mrr, ["company_id", "metric_month"], "left")
-            .join(s, ["company_id", "metric_month"], "left")
+    maps = months_by_company(support, "ticket_month", ["priority_tickets", "support_load_score"],
+                             lo, hi, "_support")
+    cur = F.try_element_at(F.col("_support"), F.col("metric_month"))
+    return (companies.select("company_id", "company_name", "industry")
+            .join(maps, "company_id", "left")
+            .select("company_id", "company_name", "industry",
+                    F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).alias("metric_month"),
+                    "_support")
             .select("company_id", "company_name", "industry", "metric_month",
-                    F.coalesce("mrr", F.lit(0)).cast("decimal(20,2)").alias("mrr"),
-                    F.coalesce("priority_tickets", F.lit(0)).cast("bigint").alias("priority_tickets"),
-                    F.coalesce("support_load_score", F.lit(0)).cast(LOAD_TYPE)
-                    .alias("support_load_score")))
+                    cur.getField("priority_tickets").alias("priority_tickets"),
+                    cur.getField("support_load_score").alias("support_load_score")))
 
 
-def previous_month_priority(dense: DataFrame, support: DataFrame, first_month: Column) -> DataFrame:
-    """Adds ``prev_priority_tickets``: the previous calendar month's count.
+def months_by_company(monthly: DataFrame, month_col: str, value_cols: list[str],
+                      lo: Column, hi: Column, name: str) -> DataFrame:
+    """One row per company: a map from calendar month to that month's values.
 
-    Rather than a window over the whole dense grid (a second full shuffle by
-    company), the sparse support aggregate is shifted one month forward and
-    joined on the same (company_id, metric_month) key as the grid. The first
-    calendar month has no previous month (NULL); other months without tickets
-    the month before get 0, exactly what a lag over the dense grid gives.
+    ``monthly`` is already one row per (company, month), so each map holds at
+    most one entry per calendar month (months outside ``lo..hi`` are dropped):
+    its size is bounded by the calendar, never by the company's row count.
     """
-    shifted = support.select(
-        "company_id",
-        F.add_months("ticket_month", 1).alias("metric_month"),
-        F.col("priority_tickets").alias("_prev"))
-    return (dense.join(shifted, ["company_id", "metric_month"], "left")
-            .withColumn("prev_priority_tickets",
-                        F.when(F.col("metric_month") == first_month, F.lit(None).cast("bigint"))
-                        .otherwise(F.coalesce(F.col("_prev"), F.lit(0)).cast("bigint")))
-            .drop("_prev"))
+    return (monthly.where(F.col("company_id").isNotNull()
+                          & (F.col(month_col) >= lo) & (F.col(month_col) <= hi))
+            .groupBy("company_id")
+            .agg(F.map_from_entries(F.collect_list(
+                F.struct(F.col(month_col), F.struct(*[F.col(c) for c in value_cols]))))
+                .alias(name)))
+
+
+def dense_company_months(companies: DataFrame, mrr: DataFrame, support: DataFrame,
+                         lo: Column, hi: Column) -> DataFrame:
+    """The zero-filled company-month table with ``prev_priority_tickets``.
+
+    MRR and support aggregates are folded into per-company month maps and
+    joined to the companies on ``company_id`` alone, then each company row
+    generates its calendar months and looks its values up. The join moves
+    one row per company; the dense grid, the largest set in the model, is
+    generated after it and never shuffled. The previous month's count is a
+    lookup one month back (NULL in the first calendar month, 0 when the
+    company had no tickets that month).
+    """
+    mrr_maps = months_by_company(mrr, "metric_month", ["mrr"], lo, hi, "_mrr")
+    support_maps = months_by_company(support, "ticket_month",
+                                     ["priority_tickets", "support_load_score"], lo, hi, "_support")
+    month = F.col("metric_month")
+    cur = F.try_element_at(F.col("_support"), month)
+    prev = F.try_element_at(F.col("_support"), F.add_months(month, -1))
+    return (companies.select("company_id", "company_name", "industry")
+            .join(mrr_maps, "company_id", "left")
+            .join(support_maps, "company_id", "left")
+            .select("company_id", "company_name", "industry",
+                    F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).alias("metric_month"),
+                    "_mrr", "_support")
+            .select("company_id", "company_name", "industry", "metric_month",
+                    F.coalesce(F.try_element_at(F.col("_mrr"), month).getField("mrr"), F.lit(0))
+                    .cast("decimal(20,2)").alias("mrr"),
+                    F.coalesce(cur.getField("priority_tickets"), F.lit(0)).cast("bigint")
+                    .alias("priority_tickets"),
+                    F.coalesce(cur.getField("support_load_score"), F.lit(0)).cast(LOAD_TYPE)
+                    .alias("support_load_score"),
+                    F.when(month == lo, F.lit(None).cast("bigint"))
+                    .otherwise(F.coalesce(prev.getField("priority_tickets"), F.lit(0)).cast("bigint"))
+                    .alias("prev_priority_tickets")))
 
 
 def mom_pct(cur: Column, prev: Column) -> Column:

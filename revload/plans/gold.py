@@ -1,11 +1,12 @@
 """The gold Company x Month model.
 
 Plan shape: tickets and subscription months are each reduced to one row per
-(company_id, month) with partial aggregation; the grid is generated per
-company from the calendar bounds; the three meet in left joins on the same
-(company_id, metric_month) key, so each side is hash-partitioned once. The
-previous month's high-priority count comes from the sparse ticket aggregate
-shifted by one month, not from a window over the dense grid.
+(company_id, month) with partial aggregation, then to one small month map per
+company. The maps meet the company dimension on ``company_id`` alone, and only
+then does each company row generate its calendar months (a ``Generate`` from
+the calendar bounds, read as scalar subqueries). The dense grid, the largest
+set in the model, is never shuffled, and the previous month's high-priority
+count is a map lookup rather than a window over the grid.
 """
 
 from __future__ import annotations
@@ -17,10 +18,9 @@ from pyspark.sql import DataFrame
 
 from revload.functions.dates import to_date
 from revload.operators.revenue import monthly_mrr
-from revload.operators.support import (high_priority_mom_change, high_priority_spike_flag,
-                                       previous_month_priority, support_load_score,
-                                       zero_fill_metrics)
-from revload.operators.timeline import bounds_scalars, calendar_bounds, company_month_grid
+from revload.operators.support import (dense_company_months, high_priority_mom_change,
+                                       high_priority_spike_flag, support_load_score)
+from revload.operators.timeline import bounds_scalars, calendar_bounds
 
 GOLD_COLUMNS = ["company_id", "company_name", "industry", "metric_month", "mrr",
                 "priority_tickets", "support_load_score", "high_priority_mom_pct_spike",
@@ -33,12 +33,10 @@ def dense_metrics(companies: DataFrame, subscriptions: DataFrame, raw_tickets: D
     """Zero-filled company-month rows with ``prev_priority_tickets`` and the
     month-over-month percent, before any flag or removal."""
     as_of = to_date(as_of)
-    bounds = calendar_bounds(subscriptions, as_of)
-    first_month, _ = bounds_scalars(bounds)
-    grid = company_month_grid(companies, bounds)
-    support = support_load_score(raw_tickets, null_is_high=null_is_high)
-    dense = zero_fill_metrics(grid, monthly_mrr(subscriptions, as_of, statuses), support)
-    return high_priority_mom_change(previous_month_priority(dense, support, first_month))
+    lo, hi = bounds_scalars(calendar_bounds(subscriptions, as_of))
+    dense = dense_company_months(companies, monthly_mrr(subscriptions, as_of, statuses),
+                                 support_load_score(raw_tickets, null_is_high=null_is_high), lo, hi)
+    return high_priority_mom_change(dense)
 
 
 def company_monthly_metrics(companies: DataFrame, subscriptions: DataFrame,
