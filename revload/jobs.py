@@ -25,6 +25,7 @@ REPORTING_DATE = _dt.date(2026, 6, 15)
 
 
 def as_of(spark: SparkSession) -> _dt.date:
+    """The reporting date of this session's runs."""
     value = spark.conf.get(AS_OF_CONF, None)
     return _dt.date.fromisoformat(value) if value else REPORTING_DATE
 
@@ -146,96 +147,118 @@ def company_monthly_metrics_documented(spark: SparkSession, folder: str) -> Data
 # --- reports ----------------------------------------------------------------
 
 def billable_support_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold company-months with non-zero MRR and non-zero support load: the base of every cost ratio."""
     return reports.billable_support_months(_gold(spark, folder))
 
 
 def toxic_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Support load as a percent of MRR per billable company-month, to spot customers whose support eats their revenue."""
     return reports.toxic_score(_gold(spark, folder))
 
 
 def industry_expense_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Support load per unit of MRR for each industry label, over billable months."""
     return reports.industry_expense_ratio(billable_support_months(spark, folder))
 
 
 def top_expensive_industries(spark: SparkSession, folder: str) -> DataFrame:
+    """The five industries that cost most to support relative to their MRR."""
     return reports.top_expensive_industries(industry_expense_ratio(spark, folder))
 
 
 def top_expensive_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten customers that cost most to support relative to their MRR."""
     return reports.top_expensive_companies(billable_support_months(spark, folder))
 
 
 def toxic_segment_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Industries whose support load exceeds 30 percent of their MRR on the dense table."""
     return reports.toxic_segment_flag(_documented(spark, folder))
 
 
 def toxic_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose support load exceeds 30 percent of their MRR on the dense table."""
     return reports.toxic_companies(_documented(spark, folder))
 
 
 def industry_growth_imbalance(spark: SparkSession, folder: str) -> DataFrame:
+    """Industry-months where MRR grows but support load grows at least twice as fast."""
     return reports.industry_growth_imbalance(_documented(spark, folder))
 
 
 def companies_without_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered customers that file tickets but never pay, which billable reports hide."""
     return reports.companies_without_revenue(_documented(spark, folder))
 
 
 def industry_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """MRR, load, high-priority tickets and spikes per industry and month, for executive reporting."""
     return reports.industry_monthly_summary(_gold(spark, folder, drop_declines=False))
 
 
 def spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Flagged spike months with the counts before and after, for account teams."""
     return reports.spike_alerts(_gold(spark, folder, keep_previous=True))
 
 
 def rolling_support_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing three-month support load and high-priority tickets per customer."""
     return support.rolling_support_load(zero_fill_metrics(spark, folder))
 
 
 # --- revenue and ticket analyses -------------------------------------------
 
 def plan_mrr_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """MRR and covering subscription rows per plan and month."""
     return revenue.plan_mrr_by_month(tables.raw_subscriptions(spark, folder), as_of(spark))
 
 
 def active_subscription_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct covering subscriptions and companies per calendar month, zeros included."""
     subs = tables.raw_subscriptions(spark, folder)
     return revenue.active_subscription_counts(
         subs, timeline.month_calendar(subs, as_of(spark)), as_of(spark))
 
 
 def subscription_tenure_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's continuous runs of covered months (tenures)."""
     return revenue.subscription_tenure_periods(tables.raw_subscriptions(spark, folder), as_of(spark))
 
 
 def invalid_subscription_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscription rows that bill wrongly or never, one row per broken rule."""
     return revenue.invalid_subscription_spans(tables.raw_subscriptions(spark, folder), as_of(spark))
 
 
 def priority_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets per month and parsed priority value, exposing missing and misspelled priorities."""
     return support.priority_mix_by_month(tables.raw_support_tickets(spark, folder))
 
 
 def telemetry_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets and high-priority tickets per month, browser and operating system."""
     return support.telemetry_breakdown(tables.raw_support_tickets(spark, folder))
 
 
 def late_arriving_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """How many ticket rows arrive in a later month than created, and how late, per creation month."""
     return support.late_arriving_tickets(tables.raw_support_tickets(spark, folder))
 
 
 def resolution_hours_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+    """Total and average resolution hours of solved tickets per industry and month."""
     return support.resolution_hours_by_industry(tables.raw_support_tickets(spark, folder),
                                                 _silver_companies(spark, folder))
 
 
 def orphan_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """Support load that tickets of unregistered or missing companies take out of the gold table."""
     return support.orphan_tickets(tables.raw_support_tickets(spark, folder),
                                   tables.raw_companies(spark, folder))
 
 
 def off_calendar_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticket rows the gold table cannot place, with the reason."""
     bounds = timeline.calendar_bounds(tables.raw_subscriptions(spark, folder), as_of(spark))
     return support.off_calendar_tickets(tables.raw_support_tickets(spark, folder),
                                         _silver_companies(spark, folder), bounds)
@@ -278,22 +301,26 @@ def check_unique_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_numeric_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Zero and negative amounts and non-positive resolution hours."""
     _, subs, tick = _raws(spark, folder)
     return quality.check_numeric_bounds(subs, tick)
 
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Statuses and parsed priorities outside their exact accepted values."""
     _, subs, tick = _raws(spark, folder)
     return quality.check_accepted_values(subs, tick)
 
 
 def check_no_future_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar months and ticket creation days after the reporting date."""
     _, subs, tick = _raws(spark, folder)
     return quality.check_no_future_dates(timeline.month_calendar(subs, as_of(spark)), tick,
                                          as_of(spark))
 
 
 def check_company_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscription and ticket rows whose company is missing from the registry."""
     comp, subs, tick = _raws(spark, folder)
     return quality.check_company_references(comp, {"raw_subscriptions": subs,
                                                    "raw_support_tickets": tick})
@@ -308,6 +335,7 @@ def quarantine_bad_telemetry(spark: SparkSession, folder: str) -> DataFrame:
 # --- current versions ------------------------------------------------------
 
 def dedup_support_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest delivered version of every ticket."""
     return versions.dedup_support_tickets(tables.raw_support_tickets(spark, folder))
 
 
@@ -347,15 +375,18 @@ def open_ticket_backlog(spark: SparkSession, folder: str) -> DataFrame:
 # --- sketches ---------------------------------------------------------------
 
 def approx_resolution_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median, p90 and p99 resolution hours per industry from mergeable KLL sketches."""
     return sketches.approx_resolution_percentiles(tables.raw_support_tickets(spark, folder),
                                                   _silver_companies(spark, folder))
 
 
 def approx_distinct_ticketing_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of distinct ticketing companies per month."""
     return sketches.approx_distinct_ticketing_companies(tables.raw_support_tickets(spark, folder))
 
 
 def approx_top_support_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies filing at least one percent of all tickets (heavy hitters)."""
     return sketches.approx_top_support_companies(tables.raw_support_tickets(spark, folder))
 
 
@@ -384,6 +415,7 @@ def ingest_support_tickets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_csv_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each landed file's header names the expected columns in order."""
     return landing.check_csv_headers(tables.landing_lines(spark, folder))
 
 

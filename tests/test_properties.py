@@ -3,7 +3,6 @@
 import csv
 import io
 import random
-import re
 
 from pyspark.sql import functions as F
 

@@ -7,7 +7,7 @@ import pandas as pd
 from revload import jobs
 from revload.operators import quality, versions
 from revload.sources import tables
-from tests.conftest import AS_OF, companies_df, subs_df, utc
+from tests.conftest import companies_df, subs_df, utc
 
 
 def _pandas_latest(pdf, key, order):
