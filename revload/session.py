@@ -49,9 +49,10 @@ def _checkpoint_dir(spark: SparkSession) -> str | None:
 
 def _is_local(spark: SparkSession) -> bool:
     try:
-        return spark.sparkContext.master.startswith("local")
+        master = spark.sparkContext.master
     except Exception:
-        return False
+        master = spark.conf.get("spark.master", "")
+    return (master or "").startswith("local")
 
 
 def storage_root(spark: SparkSession) -> str:
