@@ -24,6 +24,12 @@ def parse_telemetry(text: Column | str) -> Column:
     return F.from_json(_c(text), TELEMETRY_SCHEMA)
 
 
+def parse_priority(text: Column | str) -> Column:
+    """Only the payload's ``priority`` (same rules as ``parse_telemetry``);
+    building one field instead of three makes the parse cheaper."""
+    return F.from_json(_c(text), "priority string").getField("priority")
+
+
 def is_high(priority: Column | str) -> Column:
     """1 unless the priority is present and its upper-cased text is not HIGH.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revload.functions.dates import month_start_instant, utc_month
-from revload.functions.telemetry import is_high, parse_telemetry
+from revload.functions.telemetry import is_high, parse_priority, parse_telemetry
 from revload.schemas import COMPANY_COLUMNS, SUBSCRIPTION_COLUMNS
 
 
@@ -48,7 +48,7 @@ def parse_ticket_telemetry(raw_tickets: DataFrame) -> DataFrame:
 
 def high_priority_indicator(raw_tickets: DataFrame) -> DataFrame:
     """Per ticket row: its parsed priority and ``is_high`` (NULL counts as high)."""
-    priority = parse_telemetry("telemetry_metadata").getField("priority")
+    priority = parse_priority("telemetry_metadata")
     return raw_tickets.select("ticket_id", priority.alias("priority"),
                               is_high(priority).alias("is_high"))
 

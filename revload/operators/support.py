@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revload.functions.dates import utc_month
-from revload.functions.telemetry import is_high, parse_telemetry
+from revload.functions.telemetry import is_high, parse_priority, parse_telemetry
 
 LOAD_TYPE = "decimal(23,2)"
 
@@ -30,7 +30,7 @@ def ticket_facts(raw_tickets: DataFrame, null_is_high: bool = True) -> DataFrame
     if "priority" in raw_tickets.columns:
         priority = F.col("priority")
     else:
-        priority = parse_telemetry("telemetry_metadata").getField("priority")
+        priority = parse_priority("telemetry_metadata")
     high = is_high(priority)
     if not null_is_high:
         high = F.when(priority.isNull(), F.lit(0)).otherwise(high)
@@ -169,7 +169,7 @@ def priority_mix_by_month(raw_tickets: DataFrame) -> DataFrame:
     aggregate, not a second pass over the tickets.
     """
     from pyspark.sql import Window
-    priority = parse_telemetry("telemetry_metadata").getField("priority")
+    priority = parse_priority("telemetry_metadata")
     counts = (raw_tickets.where(F.col("created_at").isNotNull())
               .groupBy(utc_month("created_at").alias("ticket_month"), priority.alias("priority"))
               .agg(F.count(F.lit(1)).alias("tickets")))
@@ -277,7 +277,7 @@ def rolling_support_load(dense: DataFrame, months: int = 3) -> DataFrame:
 
 def open_ticket_backlog(latest_versions: DataFrame) -> DataFrame:
     """Open tickets per company from one current version per ticket."""
-    priority = parse_telemetry("telemetry_metadata").getField("priority")
+    priority = parse_priority("telemetry_metadata")
     open_rows = latest_versions.where(F.lower(F.trim("status")) == "open")
     return (open_rows.groupBy("company_id")
             .agg(F.count(F.lit(1)).alias("open_tickets"),
