@@ -72,3 +72,17 @@ def test_csv_split_round_trips_random_fields(spark):
         if fields == [""]:
             continue  # the csv module writes a lone empty field as a quoted empty string
         assert got[i] == [f if f != "" else None for f in fields], line
+
+
+def test_months_do_not_depend_on_session_time_zone(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc_gold = _rows(jobs.company_monthly_metrics(spark, folder))
+        utc_late = _rows(jobs.late_arriving_tickets(spark, folder))
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        assert _rows(jobs.company_monthly_metrics(spark, folder)) == utc_gold
+        assert _rows(jobs.late_arriving_tickets(spark, folder)) == utc_late
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
