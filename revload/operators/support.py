@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revload.functions.dates import utc_month
+from revload.functions.dates import utc_instant, utc_month
 from revload.functions.telemetry import is_high, parse_priority, parse_telemetry
+from revload.operators.timeline import bounds_scalars
 
 LOAD_TYPE = "decimal(23,2)"
 
@@ -168,7 +169,6 @@ def priority_mix_by_month(raw_tickets: DataFrame) -> DataFrame:
     The share's denominator is a window over the small (month, priority)
     aggregate, not a second pass over the tickets.
     """
-    from pyspark.sql import Window
     priority = parse_priority("telemetry_metadata")
     counts = (raw_tickets.where(F.col("created_at").isNotNull())
               .groupBy(utc_month("created_at").alias("ticket_month"), priority.alias("priority"))
@@ -247,7 +247,6 @@ def orphan_tickets(raw_tickets: DataFrame, raw_companies: DataFrame) -> DataFram
 
 def off_calendar_tickets(raw_tickets: DataFrame, companies: DataFrame, bounds: DataFrame) -> DataFrame:
     """Ticket rows no gold row can hold, with the first applicable reason."""
-    from revload.operators.timeline import bounds_scalars
     lo, hi = bounds_scalars(bounds)
     known = companies.select("company_id", F.lit(True).alias("_known"))
     month = utc_month("created_at")
@@ -266,7 +265,6 @@ def rolling_support_load(dense: DataFrame, months: int = 3) -> DataFrame:
     current and previous ``months - 1`` rows is exactly that many months.
     Each window partition is one company's months.
     """
-    from pyspark.sql import Window
     w = (Window.partitionBy("company_id").orderBy("metric_month")
          .rowsBetween(-(months - 1), Window.currentRow))
     return dense.select(
@@ -287,6 +285,5 @@ def open_ticket_backlog(latest_versions: DataFrame) -> DataFrame:
 
 def landed_before(raw_tickets: DataFrame, as_of: _dt.date) -> DataFrame:
     """Rows that had landed by the end of the ``as_of`` day (UTC)."""
-    from revload.functions.dates import utc_instant
     cutoff = utc_instant(as_of + _dt.timedelta(days=1))
     return raw_tickets.where(F.col("landed_at") < cutoff)
