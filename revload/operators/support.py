@@ -246,14 +246,23 @@ def orphan_tickets(raw_tickets: DataFrame, raw_companies: DataFrame) -> DataFram
 
 
 def off_calendar_tickets(raw_tickets: DataFrame, companies: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Ticket rows no gold row can hold, with the first applicable reason."""
+    """Ticket rows no gold row can hold, with the first applicable reason.
+
+    Only the company ids the registry lacks matter, so they are found at
+    company level first (distinct ticket companies minus the registry, both
+    aggregates) and that small set, not the registry, meets the ticket rows:
+    AQE can broadcast it from its measured size, and a hot company's tickets
+    never gather in one task.
+    """
     lo, hi = bounds_scalars(bounds)
-    known = companies.select("company_id", F.lit(True).alias("_known"))
+    unknown = (raw_tickets.where(F.col("company_id").isNotNull()).select("company_id").distinct()
+               .join(companies.select("company_id"), "company_id", "left_anti")
+               .withColumn("_unknown", F.lit(True)))
     month = utc_month("created_at")
-    reason = (F.when(F.col("_known").isNull(), F.lit("unknown_company"))
+    reason = (F.when(F.col("company_id").isNull() | F.col("_unknown"), F.lit("unknown_company"))
               .when(F.col("created_at").isNull(), F.lit("no_created_at"))
               .when(lo.isNull() | (month < lo) | (month > hi), F.lit("outside_calendar")))
-    return (raw_tickets.join(known, "company_id", "left")
+    return (raw_tickets.join(unknown, "company_id", "left")
             .select("ticket_id", "company_id", "created_at", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
