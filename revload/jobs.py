@@ -511,3 +511,10 @@ def mrr_movements(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly MRR bridge: new, expansion, contraction and churned MRR."""
     subs = tables.raw_subscriptions(spark, folder)
     return revenue.mrr_movements(subs, timeline.calendar_bounds(subs, as_of(spark)), as_of(spark))
+
+
+def revenue_retention_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Net revenue retention by first-paying-month cohort, month by month."""
+    subs = tables.raw_subscriptions(spark, folder)
+    return revenue.revenue_retention_by_cohort(subs, timeline.calendar_bounds(subs, as_of(spark)),
+                                               as_of(spark))

@@ -153,3 +153,20 @@ SELECT cal.months AS metric_month,
        CAST(coalesce(ending_mrr, 0) AS DECIMAL(38,2)) AS ending_mrr,
        coalesce(new_companies, 0) AS new_companies, coalesce(churned_companies, 0) AS churned_companies
 FROM calendar cal LEFT JOIN per_month pm ON pm.metric_month = cal.months"""
+
+REVENUE_RETENTION_BY_COHORT_SQL = f"""
+WITH {CALENDAR_SQL.strip()},
+{MRR_SQL.strip()},
+firsts AS (SELECT company_id, min(metric_month) AS cohort_month FROM mrr WHERE mrr > 0 GROUP BY company_id),
+tagged AS (SELECT m.*, f.cohort_month FROM mrr m JOIN firsts f USING (company_id) WHERE m.metric_month >= f.cohort_month),
+starts AS (SELECT cohort_month, count(*) AS cohort_companies, sum(mrr) AS starting_mrr
+           FROM tagged WHERE metric_month = cohort_month GROUP BY cohort_month),
+later AS (SELECT cohort_month, metric_month, sum(mrr) AS mrr, count(*) FILTER (WHERE mrr > 0) AS paying_companies
+          FROM tagged GROUP BY cohort_month, metric_month),
+grid AS (SELECT s.*, c.months AS metric_month FROM starts s JOIN calendar c ON c.months >= s.cohort_month)
+SELECT g.cohort_month, g.metric_month,
+       CAST(date_diff('month', g.cohort_month, g.metric_month) AS INTEGER) AS months_since,
+       g.cohort_companies, coalesce(l.paying_companies, 0) AS paying_companies,
+       CAST(g.starting_mrr AS DECIMAL(38,2)) AS starting_mrr, CAST(coalesce(l.mrr, 0) AS DECIMAL(38,2)) AS mrr,
+       CAST(coalesce(l.mrr, 0) AS DOUBLE) / CAST(g.starting_mrr AS DOUBLE) AS net_retention
+FROM grid g LEFT JOIN later l ON l.cohort_month = g.cohort_month AND l.metric_month = g.metric_month"""

@@ -168,3 +168,38 @@ def mrr_movements(subscriptions: DataFrame, bounds: DataFrame, as_of: _dt.date |
                     money("contraction_mrr"), money("churned_mrr"), money("ending_mrr"),
                     F.coalesce("new_companies", F.lit(0)).cast("bigint").alias("new_companies"),
                     F.coalesce("churned_companies", F.lit(0)).cast("bigint").alias("churned_companies")))
+
+
+def revenue_retention_by_cohort(subscriptions: DataFrame, bounds: DataFrame,
+                                as_of: _dt.date | str) -> DataFrame:
+    """Net revenue retention per cohort of first paying month.
+
+    A company's cohort is its first month with positive MRR; its starting MRR
+    is that month's. For every cohort and every month from the cohort month
+    to the last calendar month, ``mrr`` is what the cohort's companies bill
+    then (expansion included, churned companies counting 0) and
+    ``net_retention`` is that over the starting MRR. Only per-company monthly
+    aggregates and one row per cohort month are joined.
+    """
+    _, hi = bounds_scalars(bounds)
+    m = monthly_mrr(subscriptions, as_of)
+    firsts = (m.where(F.col("mrr") > 0).groupBy("company_id")
+              .agg(F.min("metric_month").alias("cohort_month")))
+    tagged = m.join(firsts, "company_id").where(F.col("metric_month") >= F.col("cohort_month"))
+    starts = (tagged.where(F.col("metric_month") == F.col("cohort_month"))
+              .groupBy("cohort_month")
+              .agg(F.count(F.lit(1)).alias("cohort_companies"),
+                   F.sum("mrr").alias("starting_mrr")))
+    later = (tagged.groupBy("cohort_month", "metric_month")
+             .agg(F.sum("mrr").alias("mrr"), F.count_if(F.col("mrr") > 0).alias("paying_companies")))
+    grid = starts.select("cohort_month", "cohort_companies", "starting_mrr",
+                         F.explode(month_sequence(F.col("cohort_month"), hi)).alias("metric_month"))
+    return (grid.join(later, ["cohort_month", "metric_month"], "left")
+            .select("cohort_month", "metric_month",
+                    F.months_between("metric_month", "cohort_month").cast("int").alias("months_since"),
+                    "cohort_companies",
+                    F.coalesce("paying_companies", F.lit(0)).cast("bigint").alias("paying_companies"),
+                    F.col("starting_mrr").cast("decimal(38,2)").alias("starting_mrr"),
+                    F.coalesce("mrr", F.lit(0)).cast("decimal(38,2)").alias("mrr"),
+                    (F.coalesce("mrr", F.lit(0)).cast("double") / F.col("starting_mrr").cast("double"))
+                    .alias("net_retention")))

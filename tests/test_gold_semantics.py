@@ -209,3 +209,18 @@ def test_mrr_bridge_adds_up(spark):
     for r in rows.values():
         assert r["ending_mrr"] == (r["starting_mrr"] + r["new_mrr"] + r["expansion_mrr"]
                                    - r["contraction_mrr"] - r["churned_mrr"])
+
+
+def test_cohort_retention_counts_churn_and_expansion(spark):
+    subs = subs_df(spark, [("S1", "A", 100, "active", D(2026, 1, 1), None),
+                           ("S2", "A", 50, "active", D(2026, 3, 1), None),
+                           ("S3", "B", 50, "cancelled", D(2026, 1, 5), D(2026, 1, 31)),
+                           ("S4", "C", 0, "active", D(2026, 1, 1), D(2026, 1, 31)),
+                           ("S5", "C", 40, "active", D(2026, 2, 1), D(2026, 2, 28))])
+    rows = {(r["cohort_month"].month, r["months_since"]): r for r in
+            revenue.revenue_retention_by_cohort(subs, timeline.calendar_bounds(subs, AS_OF), AS_OF).collect()}
+    jan = [rows[(1, k)] for k in range(6)]
+    assert jan[0]["starting_mrr"] == Decimal("150.00") and jan[0]["cohort_companies"] == 2
+    assert [r["mrr"] for r in jan[:3]] == [Decimal("150.00"), Decimal("100.00"), Decimal("150.00")]
+    assert abs(jan[1]["net_retention"] - 2 / 3) < 1e-12 and jan[1]["paying_companies"] == 1
+    assert rows[(2, 0)]["starting_mrr"] == Decimal("40.00") and rows[(2, 1)]["net_retention"] == 0.0
