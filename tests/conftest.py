@@ -23,9 +23,9 @@ def spark(tmp_path_factory):
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
-               .config("revload.storageRoot", str(root))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
+    session.conf.set("revload.storageRoot", str(root))
     session.sparkContext.setCheckpointDir(str(root / "checkpoints"))
     yield session
     session.stop()
