@@ -17,7 +17,7 @@ from revload.functions.dates import utc_instant
 from revload.operators import (cleaning, quality, reports, revenue, sketches, support, timeline,
                                versions)
 from revload.plans import gold, incremental, medallion
-from revload.schemas import BRONZE, GOLD
+from revload.schemas import BRONZE, GOLD, SILVER
 from revload.session import storage_root
 from revload.sources import landing, layers, tables
 
@@ -54,19 +54,26 @@ def _dense(spark, folder) -> DataFrame:
 
 # --- silver ---------------------------------------------------------------
 
+def _store(spark: SparkSession, df: DataFrame, layer: str, table: str) -> DataFrame:
+    """Overwrite ``layer.table`` under the storage root; return the stored rows."""
+    return layers.write_layer_table(spark, df, layer, table, storage_root(spark))
+
+
 def clean_companies(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver company dimension (one survivor per id)."""
-    return _silver_companies(spark, folder)
+    """Silver company dimension (one survivor per id), stored as silver companies."""
+    return _store(spark, _silver_companies(spark, folder), SILVER, "companies")
 
 
 def clean_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver subscriptions (business columns of every row)."""
-    return cleaning.clean_subscriptions(tables.raw_subscriptions(spark, folder))
+    """Silver subscriptions (business columns of every row), stored as silver subscriptions."""
+    return _store(spark, cleaning.clean_subscriptions(tables.raw_subscriptions(spark, folder)),
+                  SILVER, "subscriptions")
 
 
 def parse_ticket_telemetry(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver tickets with telemetry flattened."""
-    return cleaning.parse_ticket_telemetry(tables.raw_support_tickets(spark, folder))
+    """Silver tickets with telemetry flattened, stored as silver support_tickets."""
+    return _store(spark, cleaning.parse_ticket_telemetry(tables.raw_support_tickets(spark, folder)),
+                  SILVER, "support_tickets")
 
 
 def high_priority_indicator(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,8 +87,9 @@ def ingestion_metadata(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def month_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver month calendar."""
-    return timeline.month_calendar(tables.raw_subscriptions(spark, folder), as_of(spark))
+    """Silver month calendar, stored as silver calendar."""
+    return _store(spark, timeline.month_calendar(tables.raw_subscriptions(spark, folder), as_of(spark)),
+                  SILVER, "calendar")
 
 
 # --- gold building blocks -------------------------------------------------
@@ -137,8 +145,9 @@ def high_priority_spike_flag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def company_monthly_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """The gold table with the long-standing defaults."""
-    return _gold(spark, folder)
+    """The gold table with the long-standing defaults, stored as gold
+    company_monthly_metrics."""
+    return _store(spark, _gold(spark, folder), GOLD, "company_monthly_metrics")
 
 
 def company_monthly_metrics_documented(spark: SparkSession, folder: str) -> DataFrame:

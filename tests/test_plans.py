@@ -8,7 +8,14 @@ def _plan(df) -> str:
 
 
 def test_gold_plan_has_no_python_or_nested_loop(spark, data_dir):
-    plan = _plan(jobs.company_monthly_metrics(spark, f"{data_dir}/sf0.001"))
+    from revload.operators import cleaning
+    from revload.plans import gold
+    from revload.sources import tables
+    folder = f"{data_dir}/sf0.001"
+    df = gold.company_monthly_metrics(cleaning.clean_companies(tables.raw_companies(spark, folder)),
+                                      tables.raw_subscriptions(spark, folder),
+                                      tables.raw_support_tickets(spark, folder), "2026-06-15")
+    plan = _plan(df)
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
     assert "Generate" in plan
@@ -22,7 +29,12 @@ def test_scans_are_pruned(spark, data_dir):
 def test_windows_are_partitioned(spark, data_dir):
     """Every window operator of a per-company computation has partition keys."""
     import re
-    for name in ("rolling_support_load", "clean_companies", "subscription_tenure_periods"):
-        plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    from revload.operators import cleaning
+    from revload.sources import tables
+    folder = f"{data_dir}/sf0.001"
+    frames = [jobs.rolling_support_load(spark, folder), jobs.subscription_tenure_periods(spark, folder),
+              cleaning.clean_companies(tables.raw_companies(spark, folder))]
+    for df in frames:
+        plan = _plan(df)
         windows = re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan)
         assert windows and all(keys.strip() for keys in windows)
