@@ -527,3 +527,10 @@ def revenue_retention_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
     subs = tables.raw_subscriptions(spark, folder)
     return revenue.revenue_retention_by_cohort(subs, timeline.calendar_bounds(subs, as_of(spark)),
                                                as_of(spark))
+
+
+def industry_revenue_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Twelve-month net revenue retention per industry: how durable each
+    industry's revenue is, next to the support it consumes."""
+    return revenue.industry_revenue_retention(tables.raw_subscriptions(spark, folder),
+                                              _silver_companies(spark, folder), as_of(spark))

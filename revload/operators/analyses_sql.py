@@ -170,3 +170,19 @@ SELECT g.cohort_month, g.metric_month,
        CAST(g.starting_mrr AS DECIMAL(38,2)) AS starting_mrr, CAST(coalesce(l.mrr, 0) AS DECIMAL(38,2)) AS mrr,
        CAST(coalesce(l.mrr, 0) AS DOUBLE) / CAST(g.starting_mrr AS DOUBLE) AS net_retention
 FROM grid g LEFT JOIN later l ON l.cohort_month = g.cohort_month AND l.metric_month = g.metric_month"""
+
+INDUSTRY_REVENUE_RETENTION_SQL = f"""
+WITH {COMPANIES_SQL.strip()},
+{MRR_SQL.strip()},
+firsts AS (
+  SELECT company_id, min(metric_month) AS cohort_month FROM mrr WHERE mrr > 0 GROUP BY company_id
+  HAVING min(metric_month) + INTERVAL 12 MONTH <= DATE '2026-06-01'),
+per_company AS (
+  SELECT f.company_id, s.mrr AS starting_mrr, l.mrr AS later_mrr
+  FROM firsts f
+  JOIN mrr s ON s.company_id = f.company_id AND s.metric_month = f.cohort_month
+  LEFT JOIN mrr l ON l.company_id = f.company_id AND l.metric_month = f.cohort_month + INTERVAL 12 MONTH)
+SELECT c.industry, count(*) AS cohort_companies, CAST(sum(starting_mrr) AS DECIMAL(38,2)) AS starting_mrr,
+       CAST(coalesce(sum(later_mrr), 0) AS DECIMAL(38,2)) AS retained_mrr,
+       CAST(coalesce(sum(later_mrr), 0) AS DOUBLE) / CAST(sum(starting_mrr) AS DOUBLE) AS net_retention
+FROM per_company p JOIN companies c ON c.company_id = p.company_id GROUP BY c.industry"""

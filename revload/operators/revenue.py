@@ -203,3 +203,33 @@ def revenue_retention_by_cohort(subscriptions: DataFrame, bounds: DataFrame,
                     F.coalesce("mrr", F.lit(0)).cast("decimal(38,2)").alias("mrr"),
                     (F.coalesce("mrr", F.lit(0)).cast("double") / F.col("starting_mrr").cast("double"))
                     .alias("net_retention")))
+
+
+def industry_revenue_retention(subscriptions: DataFrame, companies: DataFrame,
+                               as_of: _dt.date | str, months: int = 12) -> DataFrame:
+    """Net revenue retention after ``months`` months, per industry.
+
+    Each registered company's cohort is its first month with positive MRR;
+    only companies whose cohort month plus ``months`` has been reached by the
+    ``as_of`` month count, so scheduled future billing never inflates the
+    figure. Retention is the MRR those companies bill ``months`` later over
+    their starting MRR, summed per industry label (a ratio of sums).
+    """
+    as_of = to_date(as_of)
+    horizon = month_of(F.lit(as_of))
+    m = monthly_mrr(subscriptions, as_of)
+    firsts = (m.where(F.col("mrr") > 0).groupBy("company_id")
+              .agg(F.min("metric_month").alias("cohort_month"))
+              .where(F.add_months("cohort_month", months) <= horizon))
+    start = (m.join(firsts, "company_id").where(F.col("metric_month") == F.col("cohort_month"))
+             .select("company_id", F.col("mrr").alias("starting_mrr"), "cohort_month"))
+    later = m.select("company_id", F.add_months("metric_month", -months).alias("cohort_month"),
+                     F.col("mrr").alias("later_mrr"))
+    per_company = (start.join(later, ["company_id", "cohort_month"], "left")
+                   .join(companies.select("company_id", "industry"), "company_id"))
+    return (per_company.groupBy("industry")
+            .agg(F.count(F.lit(1)).alias("cohort_companies"),
+                 F.sum("starting_mrr").cast("decimal(38,2)").alias("starting_mrr"),
+                 F.coalesce(F.sum("later_mrr"), F.lit(0)).cast("decimal(38,2)").alias("retained_mrr"))
+            .withColumn("net_retention", F.col("retained_mrr").cast("double")
+                        / F.col("starting_mrr").cast("double")))

@@ -224,3 +224,18 @@ def test_cohort_retention_counts_churn_and_expansion(spark):
     assert [r["mrr"] for r in jan[:3]] == [Decimal("150.00"), Decimal("100.00"), Decimal("150.00")]
     assert abs(jan[1]["net_retention"] - 2 / 3) < 1e-12 and jan[1]["paying_companies"] == 1
     assert rows[(2, 0)]["starting_mrr"] == Decimal("40.00") and rows[(2, 1)]["net_retention"] == 0.0
+
+
+def test_industry_retention_uses_reached_cohorts_only(spark):
+    comps = companies_df(spark, [("A", "a", utc(2020, 1, 1), "Retail"), ("B", "b", utc(2020, 1, 1), "Retail"),
+                                 ("C", "c", utc(2020, 1, 1), "Media")])
+    subs = subs_df(spark, [("S1", "A", 100, "active", D(2025, 1, 1), None),
+                           ("S2", "A", 20, "active", D(2025, 6, 1), None),
+                           ("S3", "B", 50, "cancelled", D(2025, 2, 1), D(2025, 8, 31)),
+                           ("S4", "C", 70, "active", D(2025, 9, 1), None)])
+    rows = {r["industry"]: r for r in
+            revenue.industry_revenue_retention(subs, cleaning.clean_companies(comps), AS_OF).collect()}
+    assert set(rows) == {"Retail"}  # C's twelfth month (2026-09) is after the as_of month
+    r = rows["Retail"]
+    assert (r["cohort_companies"], r["starting_mrr"], r["retained_mrr"]) == (2, Decimal("150.00"), Decimal("120.00"))
+    assert abs(r["net_retention"] - 0.8) < 1e-12

@@ -51,6 +51,7 @@ CASES = {
     "off_calendar_tickets": analyses_sql.OFF_CALENDAR_TICKETS_SQL,
     "mrr_movements": analyses_sql.MRR_MOVEMENTS_SQL,
     "revenue_retention_by_cohort": analyses_sql.REVENUE_RETENTION_BY_COHORT_SQL,
+    "industry_revenue_retention": analyses_sql.INDUSTRY_REVENUE_RETENTION_SQL,
     "validate_sources": quality_sql.VALIDATE_SOURCES_SQL,
     "validate_silver": quality_sql.VALIDATE_SILVER_SQL,
     "validate_gold": quality_sql.VALIDATE_GOLD_SQL,
