@@ -83,11 +83,6 @@ def storage_root(spark: SparkSession) -> str:
     return root
 
 
-def fresh_folder(spark: SparkSession, *parts: str) -> str:
-    """A path below the storage root, for one named output."""
-    return "/".join([storage_root(spark), *parts])
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The reliable checkpoint folder, set below the storage root when unset."""
     current = _checkpoint_dir(spark)
