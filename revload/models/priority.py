@@ -40,7 +40,8 @@ def ticket_features(raw_tickets: DataFrame) -> DataFrame:
         F.coalesce(F.lower(F.trim("status")), F.lit("(none)")).alias("status_norm"),
         _family(t.getField("browser")).alias("browser"),
         _family(t.getField("os")).alias("os"),
-        label.alias("label_priority"))
+        label.alias("label_priority"),
+        problem.alias("telemetry_problem"))
     history = (rows.groupBy("company_id")
                .agg(F.count(F.lit(1)).cast("double").alias("company_tickets"),
                     F.coalesce(F.avg(F.when(F.col("label_priority").isNotNull(),
@@ -81,7 +82,8 @@ def priority_inference(raw_tickets: DataFrame) -> tuple[DataFrame, dict]:
     baseline = test.agg(F.avg((F.col("label_priority") == F.lit(majority)).cast("double"))).first()[0]
     unlabelled = data.where(F.col("label_priority").isNull())
     inferred = (model.transform(unlabelled)
-                .select("ticket_id", "company_id", "source_file", "inferred_priority",
+                .select("ticket_id", "company_id", "source_file", "telemetry_problem",
+                        "inferred_priority",
                         F.array_max(vector_to_array("probability")).alias("confidence")))
     inferred = inferred.persist(StorageLevel.MEMORY_AND_DISK)
     inferred.count()
