@@ -65,14 +65,18 @@ def _is_local(spark: SparkSession) -> bool:
 def storage_root(spark: SparkSession) -> str:
     """Folder under which tables, quarantine sets and stream progress are kept.
 
-    Order: the ``revload.storageRoot`` setting, then the cluster's shared
-    ``spark.checkpoint.dir``. Only a single-machine (``local[...]``) session
+    Order: the ``revload.storageRoot`` setting, then a ``revload`` folder in
+    the cluster's shared ``spark.checkpoint.dir``. Only a single-machine (``local[...]``) session
     with neither set gets a fresh private folder; a cluster without a shared
     folder is a configuration error, never a silent machine-local path.
     """
-    root = spark.conf.get(STORAGE_ROOT_CONF, None) or _checkpoint_dir(spark)
+    root = spark.conf.get(STORAGE_ROOT_CONF, None)
     if root:
         return root.rstrip("/")
+    shared = _checkpoint_dir(spark)
+    if shared:
+        # Keep the library's tables apart from Spark's own checkpoint folders.
+        return shared.rstrip("/") + "/revload"
     if not _is_local(spark):
         raise RuntimeError(
             "Set spark.checkpoint.dir (or revload.storageRoot) to a folder shared "
