@@ -34,3 +34,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{storage_root(spark)}/scratch/{name}-{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def only_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` and text ``listed`` (``doc_id``, ``mark``) names."""
+    named = sized(listed.select(F.col("doc_id").alias("listed_id"), F.col("mark").alias("listed_mark")))
+    return docs.join(named, docs["doc_id"].eqNullSafe(named["listed_id"])
+                     & (F.xxhash64(docs["text"]) == named["listed_mark"]), "left_semi")

@@ -89,7 +89,7 @@ def phrase_matches(index: DataFrame, phrase_terms: DataFrame) -> DataFrame:
 def contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
     """For every document, how many of its words stand in benchmark phrases of ``length`` words.
 
-    Returns ``doc_id``, ``n_words``, ``n_hit``, ``n_items`` (benchmark items with a phrase
+    Returns ``doc_id``, ``mark`` (a hash of the text), ``n_words``, ``n_hit``, ``n_items`` (benchmark items with a phrase
     in the document), ``items`` (their ids as text, sorted) and ``contaminated``. Texts
     that are null or hold no word have no hits. Repeated rows each get their row, and
     rows with the same ``doc_id`` are told apart by their text. Other columns are ignored.
@@ -112,7 +112,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> Da
     hits = matches.groupBy("doc", "mark").agg(spans.alias("spans")).select("doc", "mark", covered.alias("n_hit"))
     return (index.where("term < 0").select("doc", "mark", "doc_id", F.col("pos").cast("long").alias("n_words"))
             .join(hits.join(items, ["doc", "mark"]), ["doc", "mark"], "left")
-            .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+            .select("doc_id", "mark", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items"),
                     F.col("n_hit").isNotNull().alias("contaminated")))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revload.llm import chat, decontamination, mixing, sharding, wordpiece
+from revload.llm import chat, decontamination, mixing, near_duplicates, quality, sharding, wordpiece
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,3 +62,16 @@ def format_conversations(spark: SparkSession, folder: str) -> DataFrame:
     turns = spark.read.parquet(f"{folder}/conversations.parquet").select("conv_id", "turn", "role", "text")
     sample = spark.createDataFrame(CONTROL_SAMPLE, "conv_id long, turn long, role string, text string")
     return chat.read_back(chat.format_turns(turns.unionByName(sample)))
+
+
+def judge_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of each document and whether the quality rules keep it."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return quality.judge_quality(docs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to, and the one of each class to keep."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return near_duplicates.near_duplicates(docs).select("doc_id", "class_id", "kept")

@@ -34,7 +34,7 @@ def test_equals_brute_force(spark, documents, seed):
     docs += docs[-6:-3] * 2 + [(None, "der a")]
     got = contamination(documents(docs).withColumn("n_words", F.lit("old")).withColumn("pos", F.lit(0)),
                         spark.createDataFrame(items, "item_id long, text string"))
-    assert sorted(map(repr, (tuple(r) for r in got.collect()))) == sorted(map(repr, brute_force(docs, items)))
+    assert sorted(map(repr, (tuple(r) for r in got.drop("mark").collect()))) == sorted(map(repr, brute_force(docs, items)))
 
 
 def test_empty_tables(spark, documents):
