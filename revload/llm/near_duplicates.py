@@ -1,22 +1,23 @@
 """Near-duplicate documents by BagMinHash signatures.
 
-Equal texts are folded first. Bands of the signatures bring similar texts
-together; each band's group is compared with one of its members, chosen for lying
-closest to all others, and verified links join texts into classes. Only pairs
-that still lie in different classes are then compared with each other, so a group
-of thousands of copies costs about as many comparisons as it has members.
+Equal texts are folded first. Bands of the signatures then bring similar texts
+together, and their bags of shingles are compared exactly. A text meets the
+others of its most crowded band first, which settles most groups of copies; only
+bands that still hold different classes are compared in full. Within a band, texts
+that already belong to the class of its most central text need no comparison of
+their own, so a group of thousands of copies takes far fewer than all pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revload.llm.bagminhash import shingle_bag, signatures, similarity
+from revload.llm.bagminhash import signatures, weighted_shingles
 from revload.llm.common import sized, stored
 from revload.sources.layers import cut_lineage
 
@@ -24,8 +25,8 @@ from revload.sources.layers import cut_lineage
 BANDS, ROWS = 24, 4
 PLACES = BANDS * ROWS
 SIMILARITY = 0.8
-#: Agreeing places below which two texts aren't compared: 4.5 deviations under the mean at 0.8.
-LEAST_AGREEING = 59
+#: Bytes of text of one band that are compared in one piece.
+BLOCK_BYTES = 8 << 20
 #: Texts for which signatures are computed at a time.
 TEXTS_AT_ONCE = 256
 
@@ -39,25 +40,48 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], signature], ["doc_id", "mark", "mark2", "signature"])
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known_text, known_bag = None, None
-    for batch in batches:
-        alike = []
-        for left, right in zip(batch["left_text"], batch["right_text"]):
-            right = right.as_py()
-            if right != known_text:
-                known_text, known_bag = right, shingle_bag(right)
-            alike.append(similarity(shingle_bag(left.as_py()), known_bag))
-        yield pa.RecordBatch.from_arrays([batch["left"], batch["right"], pa.array(alike, pa.float64())], ["left", "right", "similarity"])
-
-
-def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``left``, ``right``) whose shingle bags are similar, by exact count."""
-    with_left = pairs.join(texts.select(F.col("node").alias("left"), F.col("text").alias("left_text")), "left")
-    both = with_left.join(texts.select(F.col("node").alias("right"), F.col("text").alias("right_text")), "right")
-    return cut_lineage(both.select("left", "right", "left_text", "right_text")
-                       .mapInArrow(_compare, "left long, right long, similarity double")
-                       .where(F.col("similarity") >= SIMILARITY).select("left", "right").distinct())
+def _links(group: pa.Table) -> pa.Table:
+    """Links that join different classes of the texts in ``group``; enough of them, not all."""
+    nodes, classes = (group[c].to_numpy().copy() for c in ("node", "class"))
+    owner, element, times = weighted_shingles(group["text"].to_pylist())
+    # A shingle that occurs three times makes three elements, so that bags compare as sets.
+    copy = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    owner, element = np.repeat(owner, times), np.repeat(element, times)
+    keys = np.rec.fromarrays([element, copy])
+    _, element, frequency = np.unique(keys, return_inverse=True, return_counts=True)
+    sizes = np.bincount(owner, minlength=len(nodes))
+    central = np.bincount(owner, frequency[element], len(nodes)) / np.maximum(sizes, 1)
+    starts, left, right, main = np.searchsorted(owner, np.arange(len(nodes) + 1)), [], [], None
+    for x in np.argsort(-central, kind="stable"):
+        if main is not None and classes[x] == classes[main]:
+            continue
+        held = np.zeros(len(frequency), bool)
+        held[element[starts[x]:starts[x + 1]]] = True
+        shared = np.bincount(owner, held[element], len(nodes))
+        alike = shared >= SIMILARITY * (sizes + sizes[x] - shared)
+        for y in np.flatnonzero(alike):
+            if classes[y] != classes[x]:
+                left.append(nodes[x])
+                right.append(nodes[y])
+                classes[classes == classes[y]] = classes[x]
+        main = x if main is None else main
+    return pa.table({"left": pa.array(left, pa.int64()), "right": pa.array(right, pa.int64())})
+
+
+def link_bands(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between texts of different classes that share a band.
+
+    ``members`` has ``band``, ``node`` and ``class``; ``texts`` has ``node``, ``bytes`` and
+    ``text``. The texts of a large band are cut into blocks, and every two blocks meet.
+    """
+    sized_up = members.join(texts.select("node", "bytes"), "node")
+    blocks = (sized_up.groupBy("band").agg(F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("blocks"), F.min("class").alias("low"), F.max("class").alias("high"))
+              .where("low < high").select("band", F.greatest("blocks", F.lit(1)).cast("int").alias("blocks")))
+    placed = members.join(blocks, "band").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    meeting = placed.select("band", "node", "class", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    return cut_lineage(meeting.join(texts.select("node", "text"), "node")
+                       .groupBy("band", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
+                       .applyInArrow(_links, "left long, right long"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -66,9 +90,8 @@ def components(links: DataFrame) -> DataFrame:
     Every node takes the smallest class around it, then that class's own class, until
     nothing changes; the second step halves the distances in every pass.
     """
-    both = cut_lineage(links.unionByName(links.select(F.col("right").alias("left"), F.col("left").alias("right"))))
-    known = cut_lineage(both.groupBy(F.col("left").alias("node")).agg(F.min("right").alias("m"))
-                        .select("node", F.least("node", "m").alias("class")))
+    both = links.unionByName(links.select(F.col("right").alias("left"), F.col("left").alias("right")))
+    known = both.groupBy(F.col("left").alias("node")).agg(F.min("right").alias("m")).select("node", F.least("node", "m").alias("class"))
     while True:
         near = (both.join(known.select(F.col("node").alias("right"), "class"), "right")
                 .groupBy(F.col("left").alias("node")).agg(F.min("class").alias("near")))
@@ -81,14 +104,8 @@ def components(links: DataFrame) -> DataFrame:
             return known
 
 
-def _agreeing(a: Column, b: Column) -> Column:
-    return reduce(lambda x, y: x + y, [(a[i] == b[i]).cast("int") for i in range(PLACES)])
-
-
-def _classed(rows: DataFrame, classes: DataFrame | None) -> DataFrame:
+def _classed(rows: DataFrame, classes: DataFrame) -> DataFrame:
     """``rows`` with the class of their ``node``; a text without links is its own."""
-    if classes is None:
-        return rows.withColumn("class", F.col("node"))
     return rows.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
 
 
@@ -112,44 +129,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = texts.select("node", F.explode(bands).alias("band"))
     shared = members.groupBy("band").count().where("count > 1")
     members = cut_lineage(members.join(shared, "band"))
-    central = members.groupBy("node").agg(F.sum("count").alias("score"))
-    signs = cut_lineage(texts.join(central, "node").select("node", "score", "signature", "first", "mark"))
+    crowded = cut_lineage(members.groupBy("node").agg(F.max(F.struct("count", "band")).alias("most")))
     # The texts that meet another one, each once.
-    wanted = sized(signs.select("node", F.col("first").alias("doc_id"), "mark"))
+    wanted = sized(texts.join(crowded.select("node"), "node").select("node", F.col("first").alias("doc_id"), "mark"))
     candidates = stored(marked.alias("m").join(wanted.alias("w"), F.expr("m.mark = w.mark and m.doc_id <=> w.doc_id"))
-                        .select("w.node", "m.text"), "near")
-
-    links, classes = None, None
-    for turn in range(3):
-        rank = F.col("score") if turn == 0 else F.xxhash64(F.lit(turn), "node")
-        open_ = _classed(members.select("band", "node"), classes).join(signs.select("node", rank.alias("rank")), "node")
-        centres = (open_.groupBy("band").agg(F.max(F.struct("rank", "node", "class")).alias("c"), F.min("class").alias("low"), F.max("class").alias("high"))
-                   .where("low < high").select("band", F.col("c.node").alias("right"), F.col("c.class").alias("right_class")))
-        pairs = (open_.join(centres, "band").where("class != right_class")
-                 .select(F.col("node").alias("left"), "right").distinct())
-        found = linked(_promising(pairs, signs), candidates)
-        links = found if links is None else links.unionByName(found)
-        classes = components(links)
-
-    # What still lies in different classes of a band is compared in full.
-    rest = _classed(members.select("band", "node"), classes)
-    mixed = rest.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("band")
-    rest = cut_lineage(rest.join(mixed, "band").join(signs.select("node", "signature"), "node"))
-    a, b = rest.alias("a"), rest.alias("b")
-    pairs = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.class") < F.col("b.class"))
-                   & (_agreeing(F.col("a.signature"), F.col("b.signature")) >= LEAST_AGREEING))
-    links = links.unionByName(linked(pairs.select(F.col("a.node").alias("left"), F.col("b.node").alias("right")).distinct(), candidates))
-
-    grouped = _classed(texts.select("node", "mark", "mark2", "first"), components(links))
+                        .select("w.node", F.octet_length("m.text").alias("bytes"), "m.text").dropDuplicates(["node"]), "near")
+    first = link_bands(crowded.select("most.band", "node", F.col("node").alias("class")), candidates)
+    second = link_bands(_classed(members.select("band", "node"), components(first)), candidates)
+
+    grouped = _classed(texts.select("node", "mark", "mark2", "first"), components(first.unionByName(second)))
     ids = grouped.groupBy("class").agg(F.min("first").alias("class_id"))
     grouped = grouped.join(ids, "class").select("mark", "mark2", "class_id")
     return (signed.select("doc_id", "mark", "mark2").join(grouped, ["mark", "mark2"])
             .select("doc_id", "mark", "class_id", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept")))
-
-
-def _promising(pairs: DataFrame, signs: DataFrame) -> DataFrame:
-    """Pairs whose signatures agree often enough for a similarity of 0.8."""
-    left = signs.select(F.col("node").alias("left"), F.col("signature").alias("left_signature"))
-    right = signs.select(F.col("node").alias("right"), F.col("signature").alias("right_signature"))
-    return (pairs.join(left, "left").join(right, "right")
-            .where(_agreeing(F.col("left_signature"), F.col("right_signature")) >= LEAST_AGREEING).select("left", "right"))

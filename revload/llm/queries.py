@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revload.llm import chat, decontamination, mixing, near_duplicates, quality, sharding, wordpiece
+from revload.llm import chat, decontamination, licenses, mixing, near_duplicates, quality, sharding, wordpiece
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,3 +75,8 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to, and the one of each class to keep."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     return near_duplicates.near_duplicates(docs).select("doc_id", "class_id", "kept")
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that documents state, with the place of the notice."""
+    return licenses.find_licenses(spark.read.parquet(f"{folder}/documents.parquet"))
