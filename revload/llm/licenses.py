@@ -86,4 +86,7 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES, c
     return (candidates.withColumns({"containment": F.size(found) / F.size("sought"), "word": F.col("start") + first - 1})
             .where(F.col("containment") >= containment)
             .groupBy("doc_id", "mark", "license").agg(best.alias("best"))
-            .select("doc_id", "license", "best.containment", (-F.col("best.back")).alias("word")))
+            # Wordings that differ in a few words begin at the same place; the closest one counts.
+            .groupBy("doc_id", "mark", (-F.col("best.back")).alias("word"))
+            .agg(F.max(F.struct("best.containment", "license")).alias("closest"))
+            .select("doc_id", "closest.license", "closest.containment", "word"))
