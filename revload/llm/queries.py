@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revload.llm import chat, decontamination, licenses, mixing, near_duplicates, quality, sharding, wordpiece
+from revload.llm import chat, decontamination, licenses, mixing, near_duplicates, pages, quality, sharding, wordpiece
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,3 +80,8 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that documents state, with the place of the notice."""
     return licenses.find_licenses(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.extract_text(spark.read.parquet(f"{folder}/pages.parquet"), pages.train(spark))
