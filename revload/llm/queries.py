@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revload.llm import chat, decontamination, licenses, mixing, near_duplicates, pages, quality, sharding, wordpiece
+from revload.llm import chat, decontamination, licenses, mixing, near_duplicates, pages, passages, quality, sharding, wordpiece
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,3 +85,8 @@ def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return pages.extract_text(spark.read.parquet(f"{folder}/pages.parquet"), pages.train(spark))
+
+
+def find_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that documents share, and which copies to remove."""
+    return passages.shared_passages(spark.read.parquet(f"{folder}/documents.parquet"))
