@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revload.llm.bagminhash import SHINGLE, _mix
-from revload.llm.common import sized
+from revload.llm.common import sized, stored
 from revload.llm.near_duplicates import components
 from revload.sources.layers import cut_lineage
 
@@ -114,8 +114,8 @@ def shared_passages(docs: DataFrame, similarity: float = 0.8, min_words: int = 4
     placed = cut.select("doc_id", "mark", F.col("start").cast("int"), F.col("end").cast("int"), "content",
                         F.explode(F.array(*[f"band{b}" for b in range(BANDS)])).alias("band"))
     band = Window.partitionBy("band")
-    met = cut_lineage(placed.withColumns({"least": F.min("doc_id").over(band), "most": F.max("doc_id").over(band), "other": F.min("content").over(band)})
-                      .where("least < most").drop("least", "most", "band"))
+    met = stored(placed.withColumns({"least": F.min("doc_id").over(band), "most": F.max("doc_id").over(band), "other": F.min("content").over(band)})
+                      .where("least < most").drop("least", "most", "band"), "paragraphs")
 
     # Paragraphs with other words than their band's representative are compared exactly.
     pairs = cut_lineage(met.where("content <> other").select("content", "other").distinct())

@@ -6,7 +6,7 @@ from revload.llm.passages import shared_passages
 
 
 def test_pasted_passages_are_found_and_clean_texts_left_alone(documents):
-    """Made-up prose; passages of 55 to 80 words are pasted between any two words, some edited near their end."""
+    """Made-up prose; passages of 55 to 80 words are pasted between any two words, some edited in their first sentence."""
     rng = random.Random(6)
     sentence = lambda: " ".join(f"w{rng.randint(0, 4000)}" for _ in range(rng.randint(3, 14))) + "."
 
@@ -24,7 +24,7 @@ def test_pasted_passages_are_found_and_clean_texts_left_alone(documents):
         for copy in range(3):
             text, words = prose(120), list(passage)
             if copy == 2:
-                words[-3] = "edited"
+                words[1] = "edited"
             at = rng.randint(0, len(text))
             doc_id = 1000 + 10 * p + copy
             rows.append((doc_id, " ".join(text[:at] + words + text[at:])))
