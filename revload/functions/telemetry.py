@@ -18,16 +18,26 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _only_object(text: Column, schema: str, options: dict[str, str] | None = None) -> Column:
+    """The text read as ``schema`` if it is one JSON object and nothing else.
+
+    Spark's parser stops after the first value; inside brackets, whatever
+    follows the object makes the array longer or the text unreadable.
+    """
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", options)
+    return F.when((F.size(found) == 1) & text.rlike(r"\}\s*$"), found[0])
+
+
 def parse_telemetry(text: Column | str) -> Column:
     """Struct of (browser, os, priority) from the payload; key names are
     case-sensitive and values keep their case and spaces."""
-    return F.from_json(_c(text), TELEMETRY_SCHEMA)
+    return _only_object(_c(text), f"struct<{TELEMETRY_SCHEMA}>")
 
 
 def parse_priority(text: Column | str) -> Column:
     """Only the payload's ``priority`` (same rules as ``parse_telemetry``);
     building one field instead of three makes the parse cheaper."""
-    return F.from_json(_c(text), "priority string").getField("priority")
+    return _only_object(_c(text), "struct<priority string>").getField("priority")
 
 
 def is_high(priority: Column | str) -> Column:
@@ -51,17 +61,18 @@ def strict_priority_problem(text: Column | str) -> Column:
     value types tell the failure reasons apart.
     """
     t = _c(text)
-    quick = F.from_json(t, "map<string,string>",
-                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    quick = _only_object(t, "map<string,string>",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     passes = t.rlike(r"^\s*\{") & quick.getItem("priority").isin(*PRIORITIES)
-    # Text that parses as JSON and opens with a brace is an object; testing
-    # the brace is far cheaper than deriving the document's schema.
-    doc = F.try_parse_json(t)
-    value = F.try_variant_get(doc, "$.priority", "variant")
+    # Text that parses as the only element of an array and opens with a brace
+    # is an object; testing the brace is far cheaper than deriving the schema.
+    doc = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    alone = F.try_variant_get(doc, "$[1]", "variant").isNull() & t.rlike(r"^\s*\{") & t.rlike(r"\}\s*$")
+    value = F.try_variant_get(doc, "$[0].priority", "variant")
     return (F.when(passes, F.lit(None).cast("string"))
             .when(t.isNull() | t.rlike(r"^\s*$"), F.lit("missing"))
-            .when(doc.isNull() | ~t.rlike(r"^\s*\{"), F.lit("unparseable"))
+            .when(doc.isNull() | ~alone, F.lit("unparseable"))
             .when(value.isNull() | (F.schema_of_variant(value) != F.lit("STRING")),
                   F.lit("no_priority"))
-            .when(~F.try_variant_get(doc, "$.priority", "string").isin(*PRIORITIES),
+            .when(~F.try_variant_get(doc, "$[0].priority", "string").isin(*PRIORITIES),
                   F.lit("bad_priority")))

@@ -152,7 +152,8 @@ SELECT cal.months AS metric_month,
        CAST(coalesce(churned_mrr, 0) AS DECIMAL(38,2)) AS churned_mrr,
        CAST(coalesce(ending_mrr, 0) AS DECIMAL(38,2)) AS ending_mrr,
        coalesce(new_companies, 0) AS new_companies, coalesce(churned_companies, 0) AS churned_companies
-FROM calendar cal LEFT JOIN per_month pm ON pm.metric_month = cal.months"""
+FROM calendar cal LEFT JOIN per_month pm ON pm.metric_month = cal.months
+WHERE cal.months <= DATE '2026-06-01'"""
 
 REVENUE_RETENTION_BY_COHORT_SQL = f"""
 WITH {CALENDAR_SQL.strip()},
@@ -163,7 +164,8 @@ starts AS (SELECT cohort_month, count(*) AS cohort_companies, sum(mrr) AS starti
            FROM tagged WHERE metric_month = cohort_month GROUP BY cohort_month),
 later AS (SELECT cohort_month, metric_month, sum(mrr) AS mrr, count(*) FILTER (WHERE mrr > 0) AS paying_companies
           FROM tagged GROUP BY cohort_month, metric_month),
-grid AS (SELECT s.*, c.months AS metric_month FROM starts s JOIN calendar c ON c.months >= s.cohort_month)
+grid AS (SELECT s.*, c.months AS metric_month FROM starts s JOIN calendar c
+         ON c.months BETWEEN s.cohort_month AND DATE '2026-06-01')
 SELECT g.cohort_month, g.metric_month,
        CAST(date_diff('month', g.cohort_month, g.metric_month) AS INTEGER) AS months_since,
        g.cohort_companies, coalesce(l.paying_companies, 0) AS paying_companies,

@@ -132,7 +132,10 @@ def invalid_subscription_spans(subscriptions: DataFrame, as_of: _dt.date | str)
 
 
 def mrr_movements(subscriptions: DataFrame, bounds: DataFrame, as_of: _dt.date | str) -> DataFrame:
-    """The monthly MRR bridge over the calendar.
+    """The monthly MRR bridge, up to the ``as_of`` month.
+
+    Later months are left out: open plans bill only until then, and would all
+    seem to churn.
 
     Per company and month, this month's MRR is compared with last month's
     (0 where none): a company going from 0 to some MRR is new, from some to 0
@@ -142,6 +145,7 @@ def mrr_movements(subscriptions: DataFrame, bounds: DataFrame, as_of: _dt.date |
     month, ending = starting + new + expansion - contraction - churned.
     """
     lo, hi = bounds_scalars(bounds)
+    hi = F.least(hi, month_of(F.lit(to_date(as_of))))
     cur = monthly_mrr(subscriptions, as_of)
     prev = cur.select("company_id", F.add_months("metric_month", 1).alias("metric_month"),
                       F.col("mrr").alias("prev_mrr"))
@@ -161,7 +165,8 @@ def mrr_movements(subscriptions: DataFrame, bounds: DataFrame, as_of: _dt.date |
                       F.sum("c").alias("ending_mrr"),
                       F.count_if((F.col("p") == 0) & (F.col("c") != 0)).alias("new_companies"),
                       F.count_if((F.col("c") == 0) & (F.col("p") != 0)).alias("churned_companies")))
-    months = bounds.select(F.explode(month_sequence(F.col("lo"), F.col("hi"))).alias("metric_month"))
+    months = bounds.select(F.explode(month_sequence(F.col("lo"), F.col("hi"))).alias("metric_month")).where(
+        F.col("metric_month") <= hi)
     money = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("decimal(38,2)").alias(c)
     return (months.join(per_month, "metric_month", "left")
             .select("metric_month", money("starting_mrr"), money("new_mrr"), money("expansion_mrr"),
@@ -176,13 +181,14 @@ def revenue_retention_by_cohort(subscriptions: DataFrame, bounds: DataFrame,
 
     A company's cohort is its first month with positive MRR; its starting MRR
     is that month's. For every cohort and every month from the cohort month
-    to the last calendar month, ``mrr`` is what the cohort's companies bill
+    to the last calendar month or the ``as_of`` month, whichever is earlier, ``mrr`` is what the cohort's companies bill
     then (expansion included, churned companies counting 0) and
     ``net_retention`` is that over the starting MRR. Only per-company monthly
     aggregates and one row per cohort month are joined.
     """
     _, hi = bounds_scalars(bounds)
-    m = monthly_mrr(subscriptions, as_of)
+    hi = F.least(hi, month_of(F.lit(to_date(as_of))))
+    m = monthly_mrr(subscriptions, as_of).where(F.col("metric_month") <= hi)
     firsts = (m.where(F.col("mrr") > 0).groupBy("company_id")
               .agg(F.min("metric_month").alias("cohort_month")))
     tagged = m.join(firsts, "company_id").where(F.col("metric_month") >= F.col("cohort_month"))
