@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from revload.functions.dates import utc_instant
 from revload.operators import (cleaning, quality, reports, revenue, sketches, support, timeline,
                                versions)
-from revload.plans import gold, incremental, medallion
+from revload.plans import gold, incremental, medallion, publishing
 from revload.schemas import BRONZE, GOLD, SILVER
 from revload.session import storage_root
 from revload.sources import landing, layers, tables
@@ -534,3 +534,43 @@ def industry_revenue_retention(spark: SparkSession, folder: str) -> DataFrame:
     industry's revenue is, next to the support it consumes."""
     return revenue.industry_revenue_retention(tables.raw_subscriptions(spark, folder),
                                               _silver_companies(spark, folder), as_of(spark))
+
+
+# --- accounts and renewals ----------------------------------------------------
+
+def _current_subscriptions(spark, folder):
+    return versions.upsert_subscriptions(None, tables.raw_subscriptions(spark, folder))
+
+
+def _current_dense(spark, folder) -> DataFrame:
+    """The dense company-month table in which every subscription and ticket id counts once."""
+    return gold.dense_metrics(_silver_companies(spark, folder), _current_subscriptions(spark, folder),
+                              dedup_support_tickets(spark, folder), as_of(spark))
+
+
+def industry_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per industry, a year's revenue, support load, growth and kept revenue: is it sustainable?"""
+    return reports.industry_scorecard(_current_dense(spark, folder), as_of(spark))
+
+
+def support_cost_per_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Support load per unit of MRR by plan, to price plans against the support they consume."""
+    covered = revenue.covered_months(_current_subscriptions(spark, folder), as_of(spark))
+    return reports.support_cost_per_plan(_current_dense(spark, folder), covered)
+
+
+def renewal_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscriptions that end within 90 days, with what their company costs to support."""
+    return reports.renewal_worklist(_current_subscriptions(spark, folder), _silver_companies(spark, folder),
+                                    _current_dense(spark, folder), as_of(spark))
+
+
+def zero_month_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """What expense ratios hide by leaving out months without revenue or support load."""
+    return reports.zero_month_effect(_gold(spark, folder), as_of(spark))
+
+
+def publish_stored_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver and gold stored once, then all reports and checks published from them."""
+    medallion_refresh(spark, folder)
+    return publishing.publish(spark, storage_root(spark), as_of(spark))

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -22,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revload.models.features import NUMERIC_FEATURES, company_features
+from revload.sources.layers import cut_lineage
 
 
 def churn_labels(companies: DataFrame, subscriptions: DataFrame) -> DataFrame:
@@ -40,10 +40,9 @@ def cancellation_risk(companies: DataFrame, subscriptions: DataFrame, raw_ticket
                       as_of: _dt.date | str, seed: int = 7) -> tuple[DataFrame, float | None]:
     """(scores, holdout_auc): churned, in_holdout and cancel_probability per
     labelled company; the AUC is None when either hold-out class is empty."""
-    data = (churn_labels(companies, subscriptions)
-            .join(company_features(companies, raw_tickets, as_of), "company_id")
-            .withColumn("in_holdout", holdout_rule(F.col("company_id")))
-            .persist(StorageLevel.MEMORY_AND_DISK))
+    data = cut_lineage(churn_labels(companies, subscriptions)
+                       .join(company_features(companies, raw_tickets, as_of), "company_id")
+                       .withColumn("in_holdout", holdout_rule(F.col("company_id"))))
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="industry", outputCol="industry_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["industry_ix"], outputCols=["industry_vec"], handleInvalid="keep"),

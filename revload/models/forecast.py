@@ -1,69 +1,66 @@
 """Next-month support load per industry.
 
-Each industry's monthly load is fitted with a least-squares line over its
-trailing months, computed from the five sums (n, x, y, xy, x^2) in one
-aggregation, so fitting any number of industries is a single distributed
-pass. The forecast is the line's value at the next month, floored at zero,
-and a one-month backtest reports the error beside a naive last-value
-forecast.
+Each industry's monthly load is fitted with a weighted least-squares line over
+all its full months; a month counts half as much as one ``half_life`` months
+later. The line comes from five weighted sums, so any number of industries is
+fitted in one aggregation. The forecast is the line's value at the next month,
+floored at zero. A second line without the last full month predicts that month,
+and its error is reported beside that of simply repeating the month before.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revload.functions.dates import month_of, to_date
+from revload.functions.dates import to_date
 
 
-def _fit(history: DataFrame, window_months: int) -> DataFrame:
-    """Per industry: slope and intercept over the last ``window_months``."""
-    x = F.col("_x").cast("double")
-    y = F.col("load").cast("double")
-    last = history.groupBy("industry").agg(F.max("_x").alias("_last_x"))
-    h = history.join(last, "industry").where(F.col("_x") > F.col("_last_x") - window_months)
-    sums = h.groupBy("industry").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
-        F.sum(x * y).alias("sxy"), F.sum(x * x).alias("sxx"), F.max("_x").alias("_last_x"),
-        F.max_by(y, x).alias("last_load"))
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom) \
-        .otherwise(F.lit(0.0))
-    return (sums.withColumn("slope", slope)
-            .withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n")))
+def _line_sums(x: Column, y: Column, weight: Column, name: str) -> list[Column]:
+    terms = {"w": weight, "x": weight * x, "y": weight * y, "xy": weight * x * y, "xx": weight * x * x}
+    return [F.sum(term).alias(f"{name}_{k}") for k, term in terms.items()]
 
 
-def support_load_forecast(dense: DataFrame, as_of: _dt.date | str,
-                          window_months: int = 12) -> DataFrame:
-    """Per industry: next month's forecast load from history up to the as_of month."""
-    as_of = to_date(as_of)
-    last_month = _dt.date(as_of.year, as_of.month, 1)
-    monthly = (dense.where(F.col("metric_month") <= F.lit(last_month))
-               .groupBy("industry", "metric_month")
-               .agg(F.sum("support_load_score").alias("load"))
-               .withColumn("_x", F.months_between("metric_month", F.lit(_dt.date(2000, 1, 1)))
-                           .cast("int")))
-    fit = _fit(monthly, window_months)
-    nxt = F.col("_last_x") + 1
-    forecast = F.greatest(F.col("intercept") + F.col("slope") * nxt, F.lit(0.0))
+def _line(name: str) -> tuple[Column, Column]:
+    """(slope, intercept) from the sums of ``_line_sums``; a single month gives a flat line."""
+    w, x, y, xy, xx = [F.col(f"{name}_{k}") for k in ["w", "x", "y", "xy", "xx"]]
+    spread = w * xx - x * x
+    slope = F.when(spread > 1e-9 * w * w, (w * xy - x * y) / spread).otherwise(F.lit(0.0))
+    return slope, (y - slope * x) / w
+
 
-    backtest_fit = _fit(monthly.join(monthly.groupBy("industry").agg(F.max("_x").alias("_mx")),
-                                     "industry").where(F.col("_x") < F.col("_mx")).drop("_mx"),
-                        window_months)
-    actual = monthly.join(fit.select("industry", "_last_x"), "industry") \
-        .where(F.col("_x") == F.col("_last_x")).select("industry", F.col("load").cast("double").alias("_actual"))
-    back = (backtest_fit.join(actual, "industry")
-            .select("industry",
-                    F.abs(F.greatest(F.col("intercept") + F.col("slope") * (F.col("_last_x") + 1),
-                                     F.lit(0.0)) - F.col("_actual")).alias("backtest_abs_error"),
-                    F.abs(F.col("last_load") - F.col("_actual")).alias("naive_abs_error")))
-    return (fit.join(back, "industry", "left")
-            .select("industry",
-                    F.add_months(month_of(F.lit(last_month)), 1).alias("forecast_month"),
-                    forecast.cast("decimal(38,2)").alias("forecast_load"),
-                    F.col("last_load").cast("decimal(38,2)").alias("last_month_load"),
-                    F.col("slope").alias("monthly_trend"),
-                    F.col("n").alias("history_months"),
-                    "backtest_abs_error", "naive_abs_error"))
+def support_load_forecast(dense: DataFrame, as_of: _dt.date | str, half_life: float = 6.0) -> DataFrame:
+    """Per industry (NULL is one): the load expected in the month after ``as_of``'s.
+
+    Only months that have ended by ``as_of`` are history.
+    """
+    as_of = to_date(as_of)
+    next_month = F.add_months(F.lit(as_of.replace(day=1)), 1)
+    # On a month's last day that month has ended.
+    last_full = F.add_months(F.lit((as_of + _dt.timedelta(days=1)).replace(day=1)), -1)
+    # Months are counted from the last full one, which is 0; earlier ones are negative.
+    x = F.months_between("metric_month", last_full)
+    monthly = (dense.groupBy("industry", "metric_month")
+               .agg(F.sum("support_load_score").cast("double").alias("load"))
+               .withColumn("x", x).where("x <= 0"))
+    x, y = F.col("x"), F.col("load")
+    weight = F.pow(F.lit(0.5), -x / F.lit(half_life))
+    before_last = F.when(x < 0, weight)
+    sums = monthly.groupBy("industry").agg(
+        F.count(F.lit(1)).alias("history_months"),
+        F.max(F.when(x == 0, y)).alias("last"), F.max(F.when(x == -1, y)).alias("previous"),
+        *_line_sums(x, y, weight, "all"), *_line_sums(x, y, before_last, "early"))
+    slope, intercept = _line("all")
+    _, early_intercept = _line("early")
+    ahead = F.months_between(next_month, last_full)
+    return sums.select(
+        "industry", next_month.alias("forecast_month"),
+        F.greatest(intercept + slope * ahead, F.lit(0.0)).cast("decimal(38,2)").alias("forecast_load"),
+        F.col("last").cast("decimal(38,2)").alias("last_month_load"),
+        slope.alias("monthly_trend"), "history_months",
+        # Spark's greatest skips nulls, so an industry with one month needs the test.
+        F.when(F.col("early_w").isNotNull(), F.abs(F.greatest(early_intercept, F.lit(0.0)) - F.col("last")))
+        .alias("backtest_abs_error"),
+        F.abs(F.col("previous") - F.col("last")).alias("naive_abs_error"))

@@ -76,22 +76,41 @@ def plan_mrr_by_month(subscriptions: DataFrame, as_of: _dt.date | str) -> DataFr
                  F.coalesce(F.sum("monthly_amount"), F.lit(0)).cast("decimal(38,2)").alias("mrr")))
 
 
+def _coverage_changes(subscriptions: DataFrame, key: str, as_of: _dt.date, name: str) -> DataFrame:
+    """Per month: how many more ``key`` values are covered than in the month before.
+
+    Spans of one key are reduced to one per start month, so that a key has at
+    most as many as there are months, and overlapping ones are merged.
+    """
+    start, end = _span_bounds(as_of)
+    spans = (subscriptions.where(F.col(key).isNotNull() & (start <= end))
+             .groupBy(key, start.alias("_from")).agg(F.max(end).alias("_to")))
+    earlier = Window.partitionBy(key).orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.max("_to").over(earlier)
+    # A span adds only the months after all that its predecessors cover.
+    added = (spans.withColumn("_from", F.greatest("_from", F.add_months(reached, 1)))
+             .where(F.col("_from") <= F.col("_to")))
+    return (added.select(F.inline(F.array(
+                F.struct(F.col("_from").alias("metric_month"), F.lit(1).alias("_change")),
+                F.struct(F.add_months("_to", 1).alias("metric_month"), F.lit(-1).alias("_change")))))
+            .groupBy("metric_month").agg(F.sum("_change").alias(name)))
+
+
 def active_subscription_counts(subscriptions: DataFrame, calendar: DataFrame,
                                as_of: _dt.date | str) -> DataFrame:
     """Per calendar month: distinct covering subscription ids and companies.
 
-    Months nothing covers are kept with zero counts. The calendar side is one
-    row per month, so the final outer join is small.
+    Spans are counted where they begin and end and summed over the calendar,
+    one row per month, instead of being expanded. Months that nothing covers
+    have zero counts.
     """
-    counts = (covered_months(subscriptions, as_of)
-              .groupBy("metric_month")
-              .agg(F.count_distinct("subscription_id").alias("subscriptions"),
-                   F.count_distinct("company_id").alias("companies")))
+    as_of = to_date(as_of)
     months = calendar.select(F.col("months").alias("metric_month"))
-    return (months.join(counts, "metric_month", "left")
-            .select("metric_month",
-                    F.coalesce("subscriptions", F.lit(0)).cast("bigint").alias("subscriptions"),
-                    F.coalesce("companies", F.lit(0)).cast("bigint").alias("companies")))
+    for key, name in [("subscription_id", "subscriptions"), ("company_id", "companies")]:
+        months = months.join(_coverage_changes(subscriptions, key, as_of, name), "metric_month", "left")
+    so_far = Window.orderBy("metric_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return months.select("metric_month", *[
+        F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast("bigint").alias(c) for c in ["subscriptions", "companies"]])
 
 
 def subscription_tenure_periods(subscriptions: DataFrame, as_of: _dt.date | str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from revload.functions.dates import utc_instant, utc_month
 from revload.functions.telemetry import is_high, parse_priority, parse_telemetry
+from revload.operators.joins import join_spread
 from revload.operators.timeline import bounds_scalars
 
 LOAD_TYPE = "decimal(23,2)"
@@ -249,10 +250,9 @@ def off_calendar_tickets(raw_tickets: DataFrame, companies: DataFrame, bounds: D
     """Ticket rows no gold row can hold, with the first applicable reason.
 
     Only the company ids the registry lacks matter, so they are found at
-    company level first (distinct ticket companies minus the registry, both
-    aggregates) and that small set, not the registry, meets the ticket rows:
-    AQE can broadcast it from its measured size, and a hot company's tickets
-    never gather in one task.
+    company level first (distinct ticket companies minus the registry) and
+    that set, not the registry, meets the ticket rows. Where it is too large
+    to broadcast, each company's tickets are dealt over several tasks.
     """
     lo, hi = bounds_scalars(bounds)
     unknown = (raw_tickets.where(F.col("company_id").isNotNull()).select("company_id").distinct()
@@ -262,7 +262,7 @@ def off_calendar_tickets(raw_tickets: DataFrame, companies: DataFrame, bounds: D
     reason = (F.when(F.col("company_id").isNull() | F.col("_unknown"), F.lit("unknown_company"))
               .when(F.col("created_at").isNull(), F.lit("no_created_at"))
               .when(lo.isNull() | (month < lo) | (month > hi), F.lit("outside_calendar")))
-    return (raw_tickets.join(unknown, "company_id", "left")
+    return (join_spread(raw_tickets, unknown, "company_id", ["ticket_id", "created_at"])
             .select("ticket_id", "company_id", "created_at", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 

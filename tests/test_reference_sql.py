@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from revload import jobs
-from revload.operators import analyses_sql, quality_sql, reports_sql
+from revload.operators import accounts_sql, analyses_sql, quality_sql, reports_sql
 from revload.plans import gold_sql
 
 CASES = {
@@ -70,6 +70,11 @@ CASES = {
     "read_layer_table": quality_sql.READ_LAYER_TABLE_SQL,
     "medallion_refresh": quality_sql.MEDALLION_REFRESH_SQL,
     "incremental_gold_refresh": gold_sql.COMPANY_MONTHLY_METRICS_SQL,
+    "industry_scorecard": accounts_sql.INDUSTRY_SCORECARD_SQL,
+    "publish_stored_reports": accounts_sql.PUBLISH_STORED_REPORTS_SQL,
+    "renewal_worklist": accounts_sql.RENEWAL_WORKLIST_SQL,
+    "support_cost_per_plan": accounts_sql.SUPPORT_COST_PER_PLAN_SQL,
+    "zero_month_effect": accounts_sql.ZERO_MONTH_EFFECT_SQL,
 }
 FOLDERS = ["sf0.01", "odd"]
 
