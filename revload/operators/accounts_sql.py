@@ -62,8 +62,8 @@ WHERE lower(trim(status)) = 'active' AND end_date BETWEEN DATE '2026-06-16' AND
 
 _BILLABLE = "FILTER (WHERE mrr <> 0 AND support_load_score <> 0)"
 ZERO_MONTH_EFFECT_SQL = DENSE_SQL + GOLD_CTE + f"""
-SELECT industry, {_round_div(f"sum(support_load_score) {_BILLABLE}", f"sum(mrr) {_BILLABLE}", 6)} AS ratio_without_zero_months,
-       {_round_div("sum(support_load_score)", "sum(mrr)", 6)} AS ratio_with_zero_months,
+SELECT industry, CAST({_round_div(f"sum(support_load_score) {_BILLABLE}", f"sum(mrr) {_BILLABLE}", 6)} AS DECIMAL(38,6)) AS ratio_without_zero_months,
+       CAST({_round_div("sum(support_load_score)", "sum(mrr)", 6)} AS DECIMAL(38,6)) AS ratio_with_zero_months,
        coalesce(sum(support_load_score) FILTER (WHERE mrr = 0), 0) AS unpaid_load,
        coalesce(sum(mrr) FILTER (WHERE support_load_score = 0), 0) AS quiet_mrr
 FROM gold WHERE metric_month <= DATE '2026-06-01' GROUP BY industry"""
