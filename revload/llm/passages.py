@@ -2,13 +2,13 @@
 
 A paragraph begins at every line and sentence and takes whole sentences until it
 is long enough, so a passage pasted into the middle of another text is cut the
-same way there. Paragraphs that meet in a band are equal or compared exactly;
-linked ones form clusters, of which the document with the smallest id keeps its copy.
+same way there. Equal paragraphs are folded into one row before anything else, however
+many documents hold them. Different ones that meet in a band are compared exactly; linked
+ones form clusters, of which the document with the smallest id keeps its copy.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,14 +27,20 @@ SHORTEST, LONGEST = 25, 60
 #: Paragraphs of similarity 0.8 meet in a band with probability 0.87; a passage of
 #: 50 words holds about three paragraphs, of which one is enough to find it.
 BANDS, ROWS = 2, 2
-_WORD = re.compile(r"(\n\s*)?(\S+)")
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2 ** 64)
 
 
-def word_hashes(words: list[str]) -> np.ndarray:
-    known = {w: xxhash.xxh64_intdigest(w) for w in set(words)}
-    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+class WordHashes(dict):
+    """Hashes of words, remembered for the most part; the lowest bit says whether the word ends a sentence."""
+
+    def __missing__(self, word: str) -> int:
+        value = xxhash.xxh64_intdigest(word) & ~1 | (word[-1] in ".!?")
+        if len(word) <= 50:
+            if len(self) >= 300_000:
+                self.clear()
+            self[word] = value
+        return value
 
 
 def run_hashes(hashes: np.ndarray) -> np.ndarray:
@@ -45,56 +51,70 @@ def run_hashes(hashes: np.ndarray) -> np.ndarray:
     return _mix(runs)
 
 
-def paragraphs(text: str) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Words of a text, and where its paragraphs begin and end in them."""
-    found = _WORD.findall(text)
-    words = [w for _, w in found]
+def paragraphs(text: str, known: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of a text's words, where its paragraphs begin and end in them, and a hash of each paragraph."""
+    words, lines = [], [0]
+    for line in text.split("\n"):
+        lines.append(len(words))
+        words += line.split()
+    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     if len(words) < SHORTEST:
-        return words, np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return hashes, np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     # A boundary lies before a word that opens a line or follows the end of a sentence.
-    bounds = np.array([0] + [i for i in range(1, len(words)) if found[i][0] or words[i - 1][-1] in ".!?"] + [len(words)])
+    bounds = np.unique(np.concatenate([lines, np.flatnonzero(hashes & np.uint64(1)) + 1, [len(words)]]))
     starts = bounds[:-1]
     ends = bounds[np.minimum(np.searchsorted(bounds, starts + SHORTEST), len(bounds) - 1)]
     ends = np.minimum(ends, starts + LONGEST)
     long_enough = ends - starts >= SHORTEST
-    return words, starts[long_enough], ends[long_enough]
+    starts, ends = starts[long_enough], ends[long_enough]
+    # Hashes of word sequences of any length, from sums of hashes times powers.
+    powers = np.cumprod(np.r_[np.uint64(1), np.full(len(words), _BASE, np.uint64)])
+    back = np.cumprod(np.r_[np.uint64(1), np.full(len(words), _INVERSE, np.uint64)])
+    sums = np.r_[np.uint64(0), np.cumsum(hashes * powers[:-1])]
+    return hashes, starts, ends, _mix((sums[ends] - sums[starts]) * back[starts])
+
+
+def band_keys(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    """For every band, a key of each paragraph's least run hashes."""
+    spans = np.column_stack([starts, ends - SHINGLE + 1]).ravel()
+    runs, keys = np.r_[run_hashes(hashes), np.uint64(0)], []
+    for b in range(BANDS):
+        key = np.full(len(starts), b, np.uint64)
+        for r in range(ROWS):
+            least = np.minimum.reduceat(_mix(runs + np.uint64(b * ROWS + r + 1)), spans)[::2]
+            key = _mix(key * np.uint64(_BASE) + least)
+        keys.append(key)
+    return keys
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "mark", "start", "end", "content", *[f"band{b}" for b in range(BANDS)]]
+    """The paragraphs of texts, with their places and band keys."""
+    names, known = ["doc_id", "mark", "start", "end", "content", *[f"band{b}" for b in range(BANDS)]], WordHashes()
     for batch in batches:
         columns: list[list[np.ndarray]] = [[] for _ in names]
         for doc_id, mark, text in zip(*(c.to_pylist() for c in batch.columns)):
-            words, starts, ends = paragraphs(text or "")
+            hashes, starts, ends, content = paragraphs(text or "", known)
             if not len(starts):
                 continue
-            hashes = word_hashes(words)
-            # Hashes of word sequences of any length, from sums of hashes times powers.
-            powers = np.cumprod(np.r_[np.uint64(1), np.full(len(words), _BASE, np.uint64)])
-            back = np.cumprod(np.r_[np.uint64(1), np.full(len(words), _INVERSE, np.uint64)])
-            sums = np.r_[np.uint64(0), np.cumsum(hashes * powers[:-1])]
-            content = _mix((sums[ends] - sums[starts]) * back[starts])
-            spans = np.column_stack([starts, ends - SHINGLE + 1]).ravel()
-            runs, keys = np.r_[run_hashes(hashes), np.uint64(0)], []
-            for b in range(BANDS):
-                key = np.full(len(starts), b, np.uint64)
-                for r in range(ROWS):
-                    least = np.minimum.reduceat(_mix(runs + np.uint64(b * ROWS + r + 1)), spans)[::2]
-                    key = _mix(key * np.uint64(_BASE) + least)
-                keys.append(key)
-            for column, values in zip(columns, [np.full(len(starts), doc_id), np.full(len(starts), mark), starts, ends, content, *keys]):
-                column.append(values.astype(np.uint64).view(np.int64) if values.dtype == np.uint64 else values.astype(np.int64))
+            same = [np.full(len(starts), value) for value in (doc_id, mark)]
+            for column, values in zip(columns, [*same, starts, ends, content, *band_keys(hashes, starts, ends)]):
+                column.append(values.view(np.int64))
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c) if c else [], pa.int64()) for c in columns], names)
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sets of five-word runs of wanted paragraphs."""
+    known = WordHashes()
     for batch in batches:
         contents, sets = [], []
         for text, wanted in zip(*(c.to_pylist() for c in batch.columns)):
-            hashes = word_hashes([w for _, w in _WORD.findall(text)])
-            for span in wanted:
-                contents.append(span["content"])
-                sets.append(np.unique(run_hashes(hashes[span["start"]:span["end"]])).view(np.int64))
+            hashes, starts, ends, content = paragraphs(text or "", known)
+            runs, wanted = run_hashes(hashes), set(wanted)
+            for start, end, name in zip(starts.tolist(), ends.tolist(), content.view(np.int64).tolist()):
+                if name in wanted:
+                    wanted.remove(name)
+                    contents.append(name)
+                    sets.append(np.unique(runs[start:end - SHINGLE + 1]).view(np.int64))
         yield pa.RecordBatch.from_arrays([pa.array(contents, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["content", "shingles"])
 
 
@@ -109,38 +129,41 @@ def shared_passages(docs: DataFrame, similarity: float = 0.8, min_words: int = 4
     document. Other columns are ignored.
     """
     marked = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("mark"), "text")
-    fields = ["doc_id", "mark", "start", "end", "content", *[f"band{b}" for b in range(BANDS)]]
-    cut = marked.mapInArrow(_cut, ", ".join(f"{f} long" for f in fields))
-    placed = cut.select("doc_id", "mark", F.col("start").cast("int"), F.col("end").cast("int"), "content",
-                        F.explode(F.array(*[f"band{b}" for b in range(BANDS)])).alias("band"))
+    bands = [f"band{b}" for b in range(BANDS)]
+    placed = stored(marked.mapInArrow(_cut, ", ".join(f"{f} long" for f in ["doc_id", "mark", "start", "end", "content", *bands]))
+                    .withColumns({"start": F.col("start").cast("int"), "end": F.col("end").cast("int")}), "paragraphs")
+    # One row for each different paragraph; Spark combines repeats before it shuffles them.
+    distinct = placed.groupBy("content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), *[F.min(b).alias(b) for b in bands])
     band = Window.partitionBy("band")
-    met = stored(placed.withColumns({"least": F.min("doc_id").over(band), "most": F.max("doc_id").over(band), "other": F.min("content").over(band)})
-                      .where("least < most").drop("least", "most", "band"), "paragraphs")
+    met = stored(distinct.select("content", "first", "last", F.explode(F.array(*bands)).alias("band"))
+                 .withColumns({"least": F.min("first").over(band), "most": F.max("last").over(band), "other": F.min("content").over(band),
+                               "mixed": F.min("content").over(band) < F.max("content").over(band)})
+                 .where("least < most").select("content", "first", "last", "other", "mixed"), "met")
 
-    # Paragraphs with other words than their band's representative are compared exactly.
+    # Different paragraphs are compared exactly with their band's representative.
     pairs = cut_lineage(met.where("content <> other").select("content", "other").distinct())
-    ids = pairs.select("content").unionByName(pairs.select(F.col("other").alias("content"))).distinct()
-    spans = (met.join(ids, "content").groupBy("content").agg(F.min(F.struct("doc_id", "mark", "start", "end")).alias("at"))
-             .groupBy(F.col("at.doc_id").alias("in_doc"), F.col("at.mark").alias("in_mark"))
-             .agg(F.collect_list(F.struct("content", "at.start", "at.end")).alias("wanted")))
-    sets = cut_lineage(marked.join(sized(cut_lineage(spans)), F.expr("doc_id = in_doc and mark = in_mark"))
-                       .select("text", "wanted").mapInArrow(_shingles, "content long, shingles array<long>").dropDuplicates(["content"]))
+    wanted = met.where("mixed").groupBy(F.col("first").alias("in_doc")).agg(F.collect_set("content").alias("wanted"))
+    sets = cut_lineage(marked.join(sized(cut_lineage(wanted)), F.expr("doc_id = in_doc"))
+                       .select("text", "wanted").mapInArrow(_shingles, "content long, shingles array<long>"))
     others = sets.select(F.col("content").alias("other"), F.col("shingles").alias("other_shingles"))
     alike = F.size(F.array_intersect("shingles", "other_shingles")) >= similarity * F.size(F.array_union("shingles", "other_shingles"))
     links = cut_lineage(pairs.join(sets, "content").join(others, "other").where(alike)
-                        .select(F.col("content").alias("left"), F.col("other").alias("right")))
-
-    named = met.select("doc_id", "mark", "start", "end", F.col("content").alias("node")).distinct()
-    clustered = named.join(components(links), "node", "left").withColumn("class", F.coalesce("class", "node"))
-    clusters = clustered.groupBy("class").agg(F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("last")).where("kept_in < last").drop("last")
-    spans = F.array_sort(F.collect_list(F.struct("start", "end")))
+                        .select(F.col("content").alias("left"), F.col("other").alias("right")).distinct())
+
+    classed = cut_lineage(met.select(F.col("content").alias("node"), "first", "last").distinct().join(components(links), "node", "left")
+                          .select(F.col("node").alias("content"), F.coalesce("class", "node").alias("class"), "first", "last"))
+    clusters = cut_lineage(classed.groupBy("class").agg(F.min("first").alias("kept_in"), F.max("last").alias("last"))
+                           .where("kept_in < last").drop("last"))
+    # Both sides of these joins are stored or plain rows, so Spark can split a class or paragraph that holds many.
+    verdicts = cut_lineage(classed.join(clusters, "class").select("content", "kept_in"))
+    spans = F.array_sort(F.collect_set(F.struct("start", "end")))
     none = F.array().cast("array<struct<start:int,end:int>>")
     # Paragraphs that touch or overlap make one passage.
     joined = F.aggregate("spans", none, lambda done, s: F.when(
         (F.size(done) > 0) & (F.element_at(done, -1)["end"] >= s["start"]),
         F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(F.element_at(done, -1)["start"].alias("start"), F.greatest(F.element_at(done, -1)["end"], s["end"]).alias("end")))))
         .otherwise(F.concat(done, F.array(s))))
-    return (clustered.join(clusters, "class").groupBy("doc_id", "mark", (F.col("kept_in") < F.col("doc_id")).alias("removed"))
+    return (placed.drop(*bands).join(verdicts, "content").groupBy("doc_id", "mark", (F.col("kept_in") < F.col("doc_id")).alias("removed"))
             .agg(spans.alias("spans"), F.min("kept_in").alias("kept_in"))
             .select("doc_id", "removed", "kept_in", F.explode(joined).alias("passage"))
             .select("doc_id", F.col("passage.start").alias("first_word"), F.col("passage.end").alias("end_word"), "removed", "kept_in")
