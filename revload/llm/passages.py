@@ -1,14 +1,15 @@
-"""Passages that several documents share, by MinHash over paragraphs.
+"""Passages that several documents share, by the least hashes of word runs.
 
-A paragraph begins at every line and sentence and takes whole sentences until it
-is long enough, so a passage pasted into the middle of another text is cut the
-same way there. Equal paragraphs are folded into one row before anything else, however
-many documents hold them. Different ones that meet in a band are compared exactly; linked
-ones form clusters, of which the document with the smallest id keeps its copy.
+Of every twelve neighbouring runs of thirteen words, the one with the least hash
+is a seed. Two texts that share 24 words anywhere thus share a seed, whatever stands
+around them and however the text is punctuated. Seeds are counted, never compared in
+pairs, so common ones cost no more than others. Where a row of shared seeds ends, it is
+extended word by word; stretches that only a few edited words separate make one passage.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,152 +20,193 @@ from pyspark.sql import functions as F
 
 from revload.llm.bagminhash import SHINGLE, _mix
 from revload.llm.common import sized, stored
-from revload.llm.near_duplicates import components
 from revload.sources.layers import cut_lineage
 
-#: Words that a paragraph has at least, and at most where no sentence ends.
-SHORTEST, LONGEST = 25, 60
-#: Paragraphs of similarity 0.8 meet in a band with probability 0.87; a passage of
-#: 50 words holds about three paragraphs, of which one is enough to find it.
-BANDS, ROWS = 2, 2
+#: Words of a seed, and neighbouring runs of which one is a seed. Seeds overlap, as RUN > NEAR.
+#: A passage of 50 words with one edited word, of similarity 0.8, keeps 24 words in a row.
+RUN, NEAR = 13, 12
 _BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 2 ** 64)
 
 
 class WordHashes(dict):
-    """Hashes of words, remembered for the most part; the lowest bit says whether the word ends a sentence."""
+    """Hashes of words, remembered for the most part."""
 
     def __missing__(self, word: str) -> int:
-        value = xxhash.xxh64_intdigest(word) & ~1 | (word[-1] in ".!?")
+        value = xxhash.xxh64_intdigest(word)
         if len(word) <= 50:
             if len(self) >= 300_000:
                 self.clear()
             self[word] = value
         return value
 
+    def of(self, text: str | None) -> np.ndarray:
+        words = (text or "").split()
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+
 
 def run_hashes(hashes: np.ndarray) -> np.ndarray:
-    """Hashes of all runs of five words."""
-    runs = np.zeros(max(0, len(hashes) - SHINGLE + 1), np.uint64)
-    for k in range(SHINGLE):
-        runs = runs * np.uint64(_BASE) + hashes[k:k + len(runs)]
+    """Hashes of all runs of ``RUN`` words."""
+    runs = np.zeros(max(0, len(hashes) - RUN + 1), np.uint64)
+    for k in range(RUN):
+        runs *= np.uint64(_BASE)
+        runs += hashes[k:k + len(runs)]
     return _mix(runs)
 
 
-def paragraphs(text: str, known: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of a text's words, where its paragraphs begin and end in them, and a hash of each paragraph."""
-    words, lines = [], [0]
-    for line in text.split("\n"):
-        lines.append(len(words))
-        words += line.split()
-    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-    if len(words) < SHORTEST:
-        return hashes, np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    # A boundary lies before a word that opens a line or follows the end of a sentence.
-    bounds = np.unique(np.concatenate([lines, np.flatnonzero(hashes & np.uint64(1)) + 1, [len(words)]]))
-    starts = bounds[:-1]
-    ends = bounds[np.minimum(np.searchsorted(bounds, starts + SHORTEST), len(bounds) - 1)]
-    ends = np.minimum(ends, starts + LONGEST)
-    long_enough = ends - starts >= SHORTEST
-    starts, ends = starts[long_enough], ends[long_enough]
-    # Hashes of word sequences of any length, from sums of hashes times powers.
-    powers = np.cumprod(np.r_[np.uint64(1), np.full(len(words), _BASE, np.uint64)])
-    back = np.cumprod(np.r_[np.uint64(1), np.full(len(words), _INVERSE, np.uint64)])
-    sums = np.r_[np.uint64(0), np.cumsum(hashes * powers[:-1])]
-    return hashes, starts, ends, _mix((sums[ends] - sums[starts]) * back[starts])
-
-
-def band_keys(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
-    """For every band, a key of each paragraph's least run hashes."""
-    spans = np.column_stack([starts, ends - SHINGLE + 1]).ravel()
-    runs, keys = np.r_[run_hashes(hashes), np.uint64(0)], []
-    for b in range(BANDS):
-        key = np.full(len(starts), b, np.uint64)
-        for r in range(ROWS):
-            least = np.minimum.reduceat(_mix(runs + np.uint64(b * ROWS + r + 1)), spans)[::2]
-            key = _mix(key * np.uint64(_BASE) + least)
-        keys.append(key)
-    return keys
+def _sliding(choose: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """``choose`` (minimum or maximum) over every ``NEAR`` neighbours."""
+    width = 1
+    while width < NEAR:
+        step = min(width, NEAR - width)
+        values, width = choose(values[:-step], values[step:]), width + step
+    return values
+
+
+def seeds(runs: np.ndarray) -> np.ndarray:
+    """Places of the runs that have the least hash of some ``NEAR`` neighbours."""
+    if len(runs) < NEAR:
+        return np.zeros(0, np.int64)
+    # The largest of the minima around a run equals its hash only if it is one of them.
+    return np.flatnonzero(_sliding(np.maximum, np.pad(_sliding(np.minimum, runs), NEAR - 1)) == runs)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The paragraphs of texts, with their places and band keys."""
-    names, known = ["doc_id", "mark", "start", "end", "content", *[f"band{b}" for b in range(BANDS)]], WordHashes()
+    """The seeds of texts, with their places and distances from the seed before."""
+    known, names = WordHashes(), ["doc_id", "mark", "start", "gap", "content"]
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64()]
     for batch in batches:
-        columns: list[list[np.ndarray]] = [[] for _ in names]
+        columns: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in names]
         for doc_id, mark, text in zip(*(c.to_pylist() for c in batch.columns)):
-            hashes, starts, ends, content = paragraphs(text or "", known)
-            if not len(starts):
-                continue
-            same = [np.full(len(starts), value) for value in (doc_id, mark)]
-            for column, values in zip(columns, [*same, starts, ends, content, *band_keys(hashes, starts, ends)]):
-                column.append(values.view(np.int64))
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c) if c else [], pa.int64()) for c in columns], names)
-
-
-def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sets of five-word runs of wanted paragraphs."""
-    known = WordHashes()
+            runs = run_hashes(known.of(text))
+            starts = seeds(runs)
+            if len(starts):
+                values = [np.full(len(starts), doc_id), np.full(len(starts), mark), starts, np.diff(starts, prepend=starts[0]), runs[starts].view(np.int64)]
+                for column, part in zip(columns, values):
+                    column.append(part)
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(k.to_pandas_dtype()), k) for c, k in zip(columns, kinds)], names)
+
+
+def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Wanted seeds with one to ``NEAR`` - 1 more words before or after them, and hashes of these stretches.
+
+    Seeds that are extended only for others to compare with have no places.
+    """
+    known, names = WordHashes(), ["doc_id", "mark", "start", "end", "content"]
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64()]
     for batch in batches:
-        contents, sets = [], []
-        for text, wanted in zip(*(c.to_pylist() for c in batch.columns)):
-            hashes, starts, ends, content = paragraphs(text or "", known)
-            runs, wanted = run_hashes(hashes), set(wanted)
-            for start, end, name in zip(starts.tolist(), ends.tolist(), content.view(np.int64).tolist()):
-                if name in wanted:
-                    wanted.remove(name)
-                    contents.append(name)
-                    sets.append(np.unique(runs[start:end - SHINGLE + 1]).view(np.int64))
-        yield pa.RecordBatch.from_arrays([pa.array(contents, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["content", "shingles"])
+        columns: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in names]
+        for doc_id, mark, text, *sides in zip(*(c.to_pylist() for c in batch.columns)):
+            hashes = known.of(text)
+            runs = run_hashes(hashes)
+            for side, starts in zip((-1, 1), sides):
+                # An open seed is given as its place, another one as -1 - its place.
+                given = np.array(starts, np.int64)
+                at, own = np.where(given < 0, -1 - given, given), given >= 0
+                key = _mix(runs[at] + np.uint64(side + 2))
+                for k in range(1, NEAR):
+                    new = at - k if side < 0 else at + RUN - 1 + k
+                    inside = (new >= 0) & (new < len(hashes))
+                    at, own, new = at[inside], own[inside], new[inside]
+                    key = _mix(key[inside] * np.uint64(_BASE) + hashes[new])
+                    parts = [np.full(len(at), doc_id), mark * own, np.minimum(at, new) * own, np.maximum(at + RUN, new + 1) * own, key.view(np.int64)]
+                    for column, part in zip(columns, parts):
+                        column.append(part)
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(k.to_pandas_dtype()), k) for c, k in zip(columns, kinds)], names)
+
+
+def join_stretches(doc_id: int, spans: list[tuple[int, int, int, int]], similarity: float, min_words: int) -> list[tuple[int, int, int]]:
+    """Start, end and main first document of the passages that ``spans`` make.
+
+    A span has a start, an end, and the first and last document that hold it. Overlapping
+    spans make a stretch. Stretches with a common other document are joined as long as the
+    five-word runs lost between them leave the whole a Jaccard similarity of ``similarity``.
+    """
+    done: list[list] = []  # start, end, lost runs, spans of each first document, documents at the start and at the end
+    for start, end, first, last in sorted(spans):
+        others = {first, last} - {doc_id}
+        if done and start < done[-1][1]:
+            top = done[-1]
+            top[3][first] += 1
+            if end >= top[1]:
+                top[5] = others | (top[5] if end == top[1] else set())
+                top[1] = end
+            if start == top[0]:
+                top[4] |= others
+        else:
+            done.append([start, end, 0, Counter([first]), others, others])
+    joined: list[list] = []
+    for stretch in done:
+        while joined:
+            before = joined[-1]
+            lost = before[2] + stretch[2] + stretch[0] - before[1] + SHINGLE - 1
+            runs = stretch[1] - before[0] - SHINGLE + 1
+            if not before[5] & stretch[4] or runs - lost < similarity * (runs + lost):
+                break
+            joined.pop()
+            stretch = [before[0], stretch[1], lost, before[3] + stretch[3], before[4], stretch[5]]
+        joined.append(stretch)
+    return [(start, end, min(firsts, key=lambda d: (-firsts[d], d))) for start, end, _, firsts, _, _ in joined if end - start >= min_words]
+
+
+def find_passages(doc_id: int, spans: list[tuple[int, int, int, int]], similarity: float, min_words: int) -> list[tuple[int, int, bool, int]]:
+    """Passages of a document to remove, as earlier ones have them, and those that it keeps for later ones."""
+    removed = join_stretches(doc_id, [s for s in spans if s[2] < doc_id], similarity, min_words)
+    # What earlier documents hold only in short pieces still counts towards passages shared with later ones.
+    starts, ends = (np.array([p[k] for p in removed], np.int64) for k in (0, 1))
+    left = []
+    for span in spans:
+        at = np.searchsorted(starts, span[0], "right") - 1
+        if at < 0 or span[1] > ends[at]:
+            left.append(span)
+    return [(*p[:2], True, p[2]) for p in removed] + [(*p[:2], False, doc_id) for p in join_stretches(doc_id, left, similarity, min_words)]
 
 
 def shared_passages(docs: DataFrame, similarity: float = 0.8, min_words: int = 40) -> DataFrame:
     """``doc_id``, ``first_word``, ``end_word``, ``removed`` and ``kept_in`` for every shared passage.
 
-    A passage is a stretch of at least ``min_words`` words of which every paragraph also
-    stands, with a Jaccard similarity of ``similarity`` or more over five-word runs, in
-    another document. It is removed unless no document with a smaller ``doc_id``,
-    ``kept_in``, has it. Documents without shared passages have no row, nor have null,
-    empty and short texts and rows without ``doc_id``. Rows with the same ``doc_id`` are one
-    document. Other columns are ignored.
+    A passage is a stretch of at least ``min_words`` words (24 or more) that also stands in
+    other documents, word for word or with so few edits that the Jaccard similarity over
+    five-word runs is ``similarity`` or more. It is removed if documents with a smaller
+    ``doc_id`` have it; ``kept_in`` is the one that was first to hold most of it. Documents
+    without shared passages have no row, nor have null, empty and short texts and rows
+    without ``doc_id``. Rows with the same ``doc_id`` are one document. Other columns are ignored.
     """
+    if min_words < RUN + NEAR - 1:
+        raise ValueError(f"min_words must be {RUN + NEAR - 1} or more")
     marked = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("mark"), "text")
-    bands = [f"band{b}" for b in range(BANDS)]
-    placed = stored(marked.mapInArrow(_cut, ", ".join(f"{f} long" for f in ["doc_id", "mark", "start", "end", "content", *bands]))
-                    .withColumns({"start": F.col("start").cast("int"), "end": F.col("end").cast("int")}), "paragraphs")
-    # One row for each different paragraph; Spark combines repeats before it shuffles them.
-    distinct = placed.groupBy("content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), *[F.min(b).alias(b) for b in bands])
-    band = Window.partitionBy("band")
-    met = stored(distinct.select("content", "first", "last", F.explode(F.array(*bands)).alias("band"))
-                 .withColumns({"least": F.min("first").over(band), "most": F.max("last").over(band), "other": F.min("content").over(band),
-                               "mixed": F.min("content").over(band) < F.max("content").over(band)})
-                 .where("least < most").select("content", "first", "last", "other", "mixed"), "met")
-
-    # Different paragraphs are compared exactly with their band's representative.
-    pairs = cut_lineage(met.where("content <> other").select("content", "other").distinct())
-    wanted = met.where("mixed").groupBy(F.col("first").alias("in_doc")).agg(F.collect_set("content").alias("wanted"))
-    sets = cut_lineage(marked.join(sized(cut_lineage(wanted)), F.expr("doc_id = in_doc"))
-                       .select("text", "wanted").mapInArrow(_shingles, "content long, shingles array<long>"))
-    others = sets.select(F.col("content").alias("other"), F.col("shingles").alias("other_shingles"))
-    alike = F.size(F.array_intersect("shingles", "other_shingles")) >= similarity * F.size(F.array_union("shingles", "other_shingles"))
-    links = cut_lineage(pairs.join(sets, "content").join(others, "other").where(alike)
-                        .select(F.col("content").alias("left"), F.col("other").alias("right")).distinct())
-
-    classed = cut_lineage(met.select(F.col("content").alias("node"), "first", "last").distinct().join(components(links), "node", "left")
-                          .select(F.col("node").alias("content"), F.coalesce("class", "node").alias("class"), "first", "last"))
-    clusters = cut_lineage(classed.groupBy("class").agg(F.min("first").alias("kept_in"), F.max("last").alias("last"))
-                           .where("kept_in < last").drop("last"))
-    # Both sides of these joins are stored or plain rows, so Spark can split a class or paragraph that holds many.
-    verdicts = cut_lineage(classed.join(clusters, "class").select("content", "kept_in"))
-    spans = F.array_sort(F.collect_set(F.struct("start", "end")))
-    none = F.array().cast("array<struct<start:int,end:int>>")
-    # Paragraphs that touch or overlap make one passage.
-    joined = F.aggregate("spans", none, lambda done, s: F.when(
-        (F.size(done) > 0) & (F.element_at(done, -1)["end"] >= s["start"]),
-        F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(F.element_at(done, -1)["start"].alias("start"), F.greatest(F.element_at(done, -1)["end"], s["end"]).alias("end")))))
-        .otherwise(F.concat(done, F.array(s))))
-    return (placed.drop(*bands).join(verdicts, "content").groupBy("doc_id", "mark", (F.col("kept_in") < F.col("doc_id")).alias("removed"))
-            .agg(spans.alias("spans"), F.min("kept_in").alias("kept_in"))
-            .select("doc_id", "removed", "kept_in", F.explode(joined).alias("passage"))
-            .select("doc_id", F.col("passage.start").alias("first_word"), F.col("passage.end").alias("end_word"), "removed", "kept_in")
-            .where(F.col("end_word") - F.col("first_word") >= min_words))
+    placed = stored(marked.mapInArrow(_cut, "doc_id long, mark long, start int, gap int, content long"), "seeds")
+
+    def held_by_several(rows: DataFrame) -> DataFrame:
+        """The contents that several documents have, with the first and last of them."""
+        # Spark combines repeats before it shuffles them.
+        return cut_lineage(rows.groupBy("content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last"))
+
+    shared = placed.join(held_by_several(placed), "content")
+    # A row of seeds ends where the next one is not shared, or not by the same documents.
+    text = Window.partitionBy("doc_id", "mark").orderBy("start")
+    here, came_from = F.struct("start", "first", "last"), F.struct(F.expr("start - gap").alias("start"), "first", "last")
+    shared = stored(shared.select("*", (~came_from.eqNullSafe(F.lag(here).over(text))).alias("opens"),
+                                  (~here.eqNullSafe(F.lead(came_from).over(text))).alias("closes")), "shared")
+    # What is extended in one document is extended in all that have the seed.
+    ends = cut_lineage(shared.where("opens or closes").groupBy("content").agg(F.max("opens").alias("left"), F.max("closes").alias("right")))
+    wanted = cut_lineage(shared.join(ends, "content").groupBy(F.col("doc_id").alias("in_doc"), F.col("mark").alias("in_text"))
+                         .agg(F.expr("collect_set(if(opens, start, -1 - start)) filter (where left)").alias("left"),
+                              F.expr("collect_set(if(closes, start, -1 - start)) filter (where right)").alias("right")))
+    longer = stored(marked.join(sized(wanted), F.expr("doc_id = in_doc and mark = in_text")).select("doc_id", "mark", "text", "left", "right")
+                    .mapInArrow(_extended, "doc_id long, mark long, start int, end int, content long"), "extended")
+
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = list(zip(*(c.to_numpy().tolist() for c in batch.column(1).flatten().flatten())))
+            ends = np.cumsum(batch.column(1).value_lengths().to_numpy()).tolist()
+            rows = [(doc_id, *p) for doc_id, start, end in zip(batch.column(0).to_pylist(), [0, *ends], ends)
+                    for p in find_passages(doc_id, spans[start:end], similarity, min_words)]
+            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)],
+                                             ["doc_id", "first_word", "end_word", "removed", "kept_in"])
+
+    columns = ["doc_id", "mark", "start", "end", "first", "last"]
+    spans = shared.withColumn("end", F.col("start") + RUN).select(columns).unionByName(
+        longer.where("end > 0").join(held_by_several(longer), "content").select(columns))
+    return (spans.groupBy("doc_id", "mark").agg(F.collect_set(F.struct("start", "end", "first", "last")).alias("spans"))
+            .select("doc_id", "spans").mapInArrow(passages, "doc_id long, first_word int, end_word int, removed boolean, kept_in long"))

@@ -45,3 +45,19 @@ def test_copies_and_empty_table(documents):
     got = shared_passages(documents([(2, text), (1, text), (3, text + "\n" + text[::-1])])).collect()
     assert sorted((r.doc_id, r.first_word, r.removed) for r in got) == [(1, 0, False), (2, 0, True), (3, 0, True)]
     assert shared_passages(documents([])).count() == 0
+
+
+def test_ends_are_exact_wherever_a_passage_stands(documents):
+    """Made-up words; passages of 40 to 60 words stand deep inside text without any punctuation, every third with an edited word in the middle."""
+    rng = random.Random(8)
+    words = lambda n: [f"v{rng.randint(0, 10 ** 6)}" for _ in range(n)]
+    rows, want = [], set()
+    for p in range(60):
+        passage = words(52 if p % 3 == 2 else rng.randint(40, 60))
+        for copy in range(2):
+            before, inside = words(rng.randint(0, 700)), list(passage)
+            if copy and p % 3 == 2:
+                inside[26] = "edited"
+            rows.append((2 * p + copy, " ".join(before + inside + words(rng.randint(0, 90)))))
+            want.add((2 * p + copy, len(before), len(before) + len(passage), copy == 1, 2 * p))
+    assert {tuple(r) for r in shared_passages(documents(rows)).collect()} == want
