@@ -61,3 +61,13 @@ def test_ends_are_exact_wherever_a_passage_stands(documents):
             rows.append((2 * p + copy, " ".join(before + inside + words(rng.randint(0, 90)))))
             want.add((2 * p + copy, len(before), len(before) + len(passage), copy == 1, 2 * p))
     assert {tuple(r) for r in shared_passages(documents(rows)).collect()} == want
+
+
+def test_every_link_counts(documents):
+    """A passage of documents 2 and 3 of which document 1 has only a short piece, and common sentences in another order each time."""
+    passage, lines = [f"p{i}" for i in range(45)], [[f"s{k}x{i}" for i in range(15)] for k in range(6)]
+    rows = [(1, " ".join(["a"] + passage[8:36] + [f"b{i}" for i in range(50)])), (2, " ".join(["c"] + passage + ["d"])), (3, " ".join(["e"] + passage + ["f"]))]
+    rows += [(10 + k, " ".join(w for j in range(6) for w in [*lines[(j * (k + 1) + k) % 7 % 6], f"only{k}in{j}", f"o{k}n{j}", f"n{k}m{j}"])) for k in range(5)]
+    got = {tuple(r) for r in shared_passages(documents(rows)).collect()}
+    assert {r for r in got if r[0] < 10} == {(2, 1, 46, False, 2), (3, 1, 46, True, 2)}
+    assert not {r for r in got if r[0] >= 10}
