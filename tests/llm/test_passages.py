@@ -71,3 +71,17 @@ def test_every_link_counts(documents):
     got = {tuple(r) for r in shared_passages(documents(rows)).collect()}
     assert {r for r in got if r[0] < 10} == {(2, 1, 46, False, 2), (3, 1, 46, True, 2)}
     assert not {r for r in got if r[0] >= 10}
+
+
+def test_short_passages_inside_sentences(documents):
+    """Made-up prose; four sentences of 13 words are pasted inside another sentence."""
+    rng = random.Random(3)
+    sentences = lambda n: [w for _ in range(n) for w in [*[f"u{rng.randint(0, 10 ** 6)}" for _ in range(12)], f"u{rng.randint(0, 10 ** 6)}."]]
+    rows, want = [], set()
+    for p in range(0, 80, 2):
+        passage = sentences(4)
+        for doc_id in (p, p + 1):
+            host, at = sentences(9), rng.randint(1, 110)
+            rows.append((doc_id, " ".join(host[:at] + passage + host[at:])))
+            want.add((doc_id, at, at + 52, doc_id > p, p))
+    assert {tuple(r) for r in shared_passages(documents(rows)).collect()} == want
