@@ -27,9 +27,12 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of every class of near-duplicates."""
-    kept = cut_lineage(near_duplicates(docs).where("kept").groupBy("doc_id", "mark").count())
+    # Ids may be null or repeated, so a document is named by its id and text together; those with an id come first.
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("mark"))
+    kept = cut_lineage(near_duplicates(docs.select(name.alias("doc_id"), "text")).where("kept")
+                       .groupBy("doc_id.doc_id", "doc_id.mark").count())
     # Rows that repeat both doc_id and text are the same document; one of them stays.
-    repeated = only_listed(docs, kept.where("count > 1")).dropDuplicates(["doc_id"])
+    repeated = only_listed(docs, kept.where("count > 1")).dropDuplicates(["doc_id", "text"])
     return only_listed(docs, kept.where("count = 1")).unionByName(repeated)
 
 
