@@ -11,6 +11,8 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q",
           "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "br", "wbr", "img"}
 SILENT = {"script", "style", "noscript", "template", "head", "title", "select", "option", "textarea", "button", "svg", "iframe", "object"}
+#: What can stand in a head; anything else ends one that is still open.
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 #: A start tag on the left ends an open element on the right.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -62,6 +64,8 @@ class _Builder(HTMLParser):
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if (self.silent == ["head"] and tag not in IN_HEAD) or (tag == "body" and self.silent[:1] == ["head"] and "template" not in self.silent):
+            self.silent = []
         if self.silent:
             if tag not in VOID:
                 self.silent.append(tag)
@@ -93,18 +97,23 @@ class _Builder(HTMLParser):
         if self.silent:
             if tag in self.silent:
                 del self.silent[len(self.silent) - 1 - self.silent[::-1].index(tag):]
-            return
+                return
+            if "template" in self.silent:
+                return
         if tag in INLINE:
-            self.links = max(0, self.links - (tag == "a"))
+            self.links = max(0, self.links - (tag == "a" and not self.silent))
             return
         node = self.at
         while node and node.tag != tag:
             node = node.parent
         if node and node.parent:
+            self.silent = []  # left open inside the element that ends here
             self.finish_block()
             self.at, self.links = node.parent, 0
 
     def handle_data(self, data: str) -> None:
+        if self.silent == ["head"] and data.strip():
+            self.silent = []
         if not self.silent:
             self.parts.append(data)
             self.linked += len(data) if self.links else 0

@@ -35,3 +35,16 @@ def test_text_is_whole_and_clean(spark, trees):
     assert got[1].n_chars == len(got[1].text) and got[2].text == got[3].text == ""
     assert got[4].n_chars == 13 * 50_000 - 1
     assert extract_text(pages.limit(0), trees).count() == 0
+
+
+@pytest.mark.parametrize("page", [
+    "<html><head><title>x</title><meta charset=utf-8><body><article><p>The text.</p></article>",
+    "<head><title>x</title><script>var a;</script><article><p>The text.</p></article>",
+    "<head><title>x</title>\n<p>The text.",
+    "<head><title>x</title> The text.",
+    "<body><div><button>Share</div><p>The text.</p>",
+    "<body><div><object data=a><b>no</b></div><p>The text.</p>",
+    "<body><template></body><p>no</p></template><p>The text.</p>",
+])
+def test_open_silent_elements_end_where_others_begin_or_end(page):
+    assert [n.text for n in parse_page(page) if n.text] == ["The text."]
