@@ -3,12 +3,14 @@
 The index stores where each benchmark term stands in the documents. A benchmark
 phrase is looked up from its rarest terms: their position lists are shifted by
 the terms' places in the phrase and intersected, and what is left is checked
-against the lists of all its other terms.
+against the lists of all its other terms. Passages with changed words are found by
+proximity: most words of a phrase within a short span, again from its rarest terms.
 """
 
 from __future__ import annotations
 
 import string
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,7 +88,59 @@ def phrase_matches(index: DataFrame, phrase_terms: DataFrame) -> DataFrame:
     return found.where("length <= 2").unionByName(whole)
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
+class Indexed(NamedTuple):
+    """Phrases of a benchmark, a row for every word of them, and the documents' postings of these words."""
+
+    phrases: DataFrame
+    phrase_terms: DataFrame
+    postings: DataFrame
+
+
+def index_benchmark(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> Indexed:
+    """What both ``contamination`` and ``proximity`` search; pass it to them, with the same ``length``, to build it once."""
+    known = phrases(benchmark, length)
+    spelled = known.select("phrase", F.size("phrase_words").cast("long").alias("length"), F.posexplode("phrase_words").alias("offset", "word"))
+    terms = cut_lineage(spelled.select("word").distinct().withColumn("term", F.monotonically_increasing_id()))
+    return Indexed(known, spelled.join(terms, "word").drop("word"), build_index(docs, terms))
+
+
+def proximity(docs: DataFrame, benchmark: DataFrame, length: int = 10, slack: int = 3, share: float = 0.8,
+              indexed: Indexed | None = None) -> DataFrame:
+    """Where documents hold most words of a benchmark phrase close together, in any order.
+
+    Returns ``doc_id``, ``mark`` (a hash of the text), ``item_id``, ``first_word``, ``end_word`` and ``n_held``
+    for spans of at most ``slack`` words more than the phrase that hold ``share`` of its words
+    or more. Exact matches are among them. Rows that repeat a document add nothing.
+    """
+    known, phrase_terms, index = indexed or index_benchmark(docs, benchmark, length)
+    postings = index.where("term >= 0").select("doc", "mark", "term", "pos").distinct()
+    common = sized(cut_lineage(postings.groupBy("term").count()))
+    rarity = Window.partitionBy("phrase").orderBy(F.coalesce("count", F.lit(0)), "offset")
+    needed = F.ceil(F.col("length") * F.lit(share) - 1e-9)
+    ranked = cut_lineage(phrase_terms.join(common, "term", "left").withColumn("rarity", F.row_number().over(rarity)).withColumn("needed", needed))
+    # If so few words may be missing, one of the rarest is there.
+    rare = sized(cut_lineage(ranked.where("rarity <= length - needed + 1").select("phrase", "length", "needed", "term").distinct()))
+    width, step = F.col("length") + slack, length + slack
+    seeds = postings.join(rare, "term").select("doc", "mark", "phrase", "needed", width.alias("width"), F.col("pos").alias("seed")).distinct()
+    around = seeds.withColumn("part", F.explode(F.expr(f"sequence(seed div {step} - 1, seed div {step} + 1)")))
+    times = cut_lineage(ranked.groupBy("phrase", "term").agg(F.count("*").alias("times")))
+    held = (around.join(postings.withColumn("part", F.expr(f"pos div {step}")), ["doc", "mark", "part"]).where("abs(pos - seed) < width")
+            .join(sized(times), ["phrase", "term"])
+            .groupBy("doc", "mark", "phrase", "needed", "width", "seed").agg(F.collect_list(F.struct("pos", "term", "times")).alias("held"))
+            .where("size(held) >= needed"))
+    # For every span that begins at a held word and reaches the seed: how many words of the phrase it has.
+    inside = "filter(held, h -> h.pos >= x.pos and h.pos < x.pos + width)"
+    count = (f"aggregate(array_distinct(transform({inside}, h -> struct(h.term, h.times))), 0L, "
+             f"(n, t) -> n + least(t.times, size(filter({inside}, h -> h.term = t.term))))")
+    best = held.withColumn("best", F.expr(
+        f"array_max(transform(filter(held, x -> x.pos <= seed), x -> struct({count} as n_held, x.pos as start, array_max(transform({inside}, h -> h.pos)) + 1 as end)))"))
+    names = index.where("term < 0").select("doc", "mark", "doc_id").distinct()
+    return (best.where("best.n_held >= needed").select("doc", "mark", "phrase", "best.*").distinct()
+            .join(known.select("phrase", F.explode("items").alias("item_id")), "phrase").join(names, ["doc", "mark"])
+            .groupBy("doc_id", "mark", "item_id", F.col("start").alias("first_word"), F.col("end").alias("end_word")).agg(F.max("n_held").alias("n_held")))
+
+
+def contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10, indexed: Indexed | None = None) -> DataFrame:
     """For every document, how many of its words stand in benchmark phrases of ``length`` words.
 
     Returns ``doc_id``, ``mark`` (a hash of the text), ``n_words``, ``n_hit``, ``n_items`` (benchmark items with a phrase
@@ -94,11 +148,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> Da
     that are null or hold no word have no hits. Repeated rows each get their row, and
     rows with the same ``doc_id`` are told apart by their text. Other columns are ignored.
     """
-    known = phrases(benchmark, length)
-    spelled = known.select("phrase", F.size("phrase_words").cast("long").alias("length"), F.posexplode("phrase_words").alias("offset", "word"))
-    terms = cut_lineage(spelled.select("word").distinct().withColumn("term", F.monotonically_increasing_id()))
-    index = build_index(docs, terms)
-    matches = cut_lineage(phrase_matches(index, spelled.join(terms, "word").drop("word")))
+    known, phrase_terms, index = indexed or index_benchmark(docs, benchmark, length)
+    matches = cut_lineage(phrase_matches(index, phrase_terms))
 
     items = (matches.select("doc", "mark", "phrase").distinct()
              .join(sized(known.select("phrase", "items")), "phrase")
