@@ -22,13 +22,15 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 #: Share of the mix by length of the documents and, within it, by language.
 FORM_WEIGHTS = {"short": 0.6, "long": 0.4}
-LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
+#: Documents in any other language, or in none that is known, share the weight of "other".
+LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15, "other": 0.02}
 
 
 def mixture_tree() -> dict:
     """Form (long from 1,000 words on), language, then sources by flattened size."""
     form = F.when(mixing.word_count(F.col("text")) >= 1000, "long").otherwise("short")
-    return {"form": (form, FORM_WEIGHTS), "language": (F.col("lang"), LANGUAGE_WEIGHTS), "origin": (F.col("source"), None)}
+    language = F.when(F.col("lang").isin(*LANGUAGE_WEIGHTS), F.col("lang")).otherwise("other")
+    return {"form": (form, FORM_WEIGHTS), "language": (language, LANGUAGE_WEIGHTS), "origin": (F.col("source"), None)}
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revload.llm.mixing import leaf_budgets, mix_to_weights
+from revload.llm.queries import mixture_tree
 
 
 def water_fill(budget, capacity, weight):
@@ -57,3 +58,10 @@ def test_epochs_fill_the_budget(documents):
         passes[r.doc_id, r.text].add(r.epoch)
     assert all(p == set(range(1, len(p) + 1)) and len(p) <= 3 for p in passes.values())
     assert mix_to_weights(docs.limit(0), tree).count() == 0
+
+
+def test_other_languages_stay_in_the_mix(documents):
+    rows = [(i, f"w{i} " * 20, "en", "a") for i in range(200)] + [(1000 + i, f"v{i} " * 20, lang, "a") for i, lang in enumerate([None, "pl", "", "EN"])]
+    got = mix_to_weights(documents(rows), mixture_tree()).collect()
+    assert {r.language for r in got} == {"en", "other"}
+    assert {r.doc_id for r in got if r.language == "other"} == {1000, 1001, 1002, 1003}
