@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revload.llm import decontamination, licenses, mixing, near_duplicates, pages, passages, quality, sharding, wordpiece
+from revload.llm import (decontamination, licenses, mixing, near_duplicates, neighbours, pages, passages, quality, resampling,
+                         sharding, vector_codes, wordpiece)
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,3 +82,19 @@ def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def find_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages that documents share, and which copies to remove."""
     return passages.shared_passages(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors nearest to every twentieth one by inner product."""
+    return neighbours.nearest(spark.read.parquet(f"{folder}/embeddings.parquet"), every=20, k=20)
+
+
+def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """An eight-byte code for every vector, and how far it is from the vector."""
+    return vector_codes.compress(spark.read.parquet(f"{folder}/embeddings.parquet")).drop("label")
+
+
+def draw_benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their words and word pairs resemble benchmark texts."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return resampling.resample(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).drop("n_words")
