@@ -22,10 +22,12 @@ def _only_object(text: Column, schema: str, options: dict[str, str] | None = Non
     """The text read as ``schema`` if it is one JSON object and nothing else.
 
     Spark's parser stops after the first value; inside brackets, whatever
-    follows the object makes the array longer or the text unreadable.
+    follows the object makes the array longer or the text unreadable. Text that
+    closes the bracket itself is unreadable as the value of a field.
     """
     found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", options)
-    return F.when((F.size(found) == 1) & text.rlike(r"\}\s*$"), found[0])
+    field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), f"struct<v: {schema}>", options)["v"]
+    return F.when((F.size(found) == 1) & text.rlike(r"\}\s*$") & (~text.contains("]") | field.isNotNull()), found[0])
 
 
 def parse_telemetry(text: Column | str) -> Column:
@@ -67,7 +69,8 @@ def strict_priority_problem(text: Column | str) -> Column:
     # Text that parses as the only element of an array and opens with a brace
     # is an object; testing the brace is far cheaper than deriving the schema.
     doc = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
-    alone = F.try_variant_get(doc, "$[1]", "variant").isNull() & t.rlike(r"^\s*\{") & t.rlike(r"\}\s*$")
+    alone = (F.try_variant_get(doc, "$[1]", "variant").isNull() & t.rlike(r"^\s*\{") & t.rlike(r"\}\s*$")
+             & (~t.contains("]") | F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}"))).isNotNull()))
     value = F.try_variant_get(doc, "$[0].priority", "variant")
     return (F.when(passes, F.lit(None).cast("string"))
             .when(t.isNull() | t.rlike(r"^\s*$"), F.lit("missing"))
