@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revload.functions.dates import utc_instant
-from revload.operators import (cleaning, quality, reports, revenue, sketches, support, timeline,
+from revload.operators import (cleaning, history, outcomes, quality, reports, revenue, sketches, support, timeline,
                                versions)
 from revload.plans import gold, incremental, medallion, publishing
 from revload.schemas import BRONZE, GOLD, SILVER
@@ -574,3 +574,38 @@ def publish_stored_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Silver and gold stored once, then all reports and checks published from them."""
     medallion_refresh(spark, folder)
     return publishing.publish(spark, storage_root(spark), as_of(spark))
+
+
+# --- history and outcomes -------------------------------------------------------
+
+def company_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each company's registry entry with its validity period, merged into the stored history."""
+    return _merge_current(spark, "company_history", history.company_history, tables.raw_companies(spark, folder), folder)
+
+
+def support_load_by_past_industry(spark: SparkSession, folder: str) -> DataFrame:
+    """Support load by the industry each company had at the time, whatever it is called now."""
+    versions_of = history.company_history(None, tables.raw_companies(spark, folder))
+    return history.support_load_by_past_industry(versions_of, dedup_support_tickets(spark, folder))
+
+
+def restated_mrr(spark: SparkSession, folder: str) -> DataFrame:
+    """How far later billing extracts restated each month's revenue as known at its end."""
+    return outcomes.restated_mrr(tables.raw_subscriptions(spark, folder), as_of(spark))
+
+
+def revenue_after_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue three months after a high-priority spike, beside the industry's other months."""
+    flagged = support.high_priority_spike_flag(_current_dense(spark, folder), drop_declines=False, flag_zero_baseline=True)
+    return outcomes.revenue_after_spikes(flagged, as_of(spark))
+
+
+def customer_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """How long customers stay, per industry, with running ones counted as far as they have come."""
+    return outcomes.customer_survival(_current_subscriptions(spark, folder), _silver_companies(spark, folder), as_of(spark))
+
+
+def lasting_load_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose support load moved to a lastingly different level, and since when."""
+    load = support.support_load_score(dedup_support_tickets(spark, folder))
+    return outcomes.lasting_load_changes(load, _silver_companies(spark, folder), as_of(spark))

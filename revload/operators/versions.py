@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 COMPANY_EXPORT_DATE = r"export-(\d{4}-\d{2}-\d{2})\.csv"
 SUBSCRIPTION_EXTRACT_DATE = r"extract-(\d{4}-\d{2}-\d{2})\.csv"
+#: Of several rows of a subscription in one extract, the greatest by these columns counts.
+SUBSCRIPTION_ORDER = ["status", "end_date", "monthly_amount", "start_date", "plan_name", "company_id"]
 
 
 def latest_per_key(df: DataFrame, key: str, order: list[Column | str]) -> DataFrame:
@@ -36,8 +38,12 @@ def dedup_support_tickets(raw_tickets: DataFrame) -> DataFrame:
                            "telemetry_metadata"]).select(*cols)
 
 
-def _file_date(pattern: str) -> Column:
-    return F.to_date(F.regexp_extract(F.col("last_source_file"), pattern, 1), "yyyy-MM-dd")
+def company_export_date(source_file: str) -> Column:
+    return F.to_date(F.regexp_extract(source_file, COMPANY_EXPORT_DATE, 1), "yyyy-MM-dd")
+
+
+def subscription_extract_date(source_file: str) -> Column:
+    return F.to_date(F.regexp_extract(source_file, SUBSCRIPTION_EXTRACT_DATE, 1), "yyyy-MM-dd")
 
 
 def upsert_companies(current: DataFrame | None, exports: DataFrame) -> DataFrame:
@@ -51,7 +57,7 @@ def upsert_companies(current: DataFrame | None, exports: DataFrame) -> DataFrame
     incoming = exports.select(*cols[:-1], F.col("source_file").alias("last_source_file"))
     rows = incoming if current is None else current.select(*cols).unionByName(incoming)
     return latest_per_key(rows, "company_id",
-                          [_file_date(COMPANY_EXPORT_DATE), "company_name", "industry",
+                          [company_export_date("last_source_file"), "company_name", "industry",
                            "created_at"]).select(*cols)
 
 
@@ -66,5 +72,4 @@ def upsert_subscriptions(current: DataFrame | None, extracts: DataFrame) -> Data
     incoming = extracts.select(*cols[:-1], F.col("source_file").alias("last_source_file"))
     rows = incoming if current is None else current.select(*cols).unionByName(incoming)
     return latest_per_key(rows, "subscription_id",
-                          [_file_date(SUBSCRIPTION_EXTRACT_DATE), "status", "end_date",
-                           "monthly_amount", "start_date", "plan_name", "company_id"]).select(*cols)
+                          [subscription_extract_date("last_source_file"), *SUBSCRIPTION_ORDER]).select(*cols)

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from revload import jobs
-from revload.operators import accounts_sql, analyses_sql, quality_sql, reports_sql
+from revload.operators import accounts_sql, analyses_sql, history_sql, quality_sql, reports_sql
 from revload.plans import gold_sql
 
 CASES = {
@@ -75,6 +75,12 @@ CASES = {
     "renewal_worklist": accounts_sql.RENEWAL_WORKLIST_SQL,
     "support_cost_per_plan": accounts_sql.SUPPORT_COST_PER_PLAN_SQL,
     "zero_month_effect": accounts_sql.ZERO_MONTH_EFFECT_SQL,
+    "company_history": history_sql.COMPANY_HISTORY_SQL,
+    "support_load_by_past_industry": history_sql.SUPPORT_LOAD_BY_PAST_INDUSTRY_SQL,
+    "restated_mrr": history_sql.RESTATED_MRR_SQL,
+    "revenue_after_spikes": history_sql.REVENUE_AFTER_SPIKES_SQL,
+    "customer_survival": history_sql.CUSTOMER_SURVIVAL_SQL,
+    "lasting_load_changes": history_sql.LASTING_LOAD_CHANGES_SQL,
 }
 FOLDERS = ["sf0.01", "odd"]
 
