@@ -468,13 +468,9 @@ def incremental_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     early, late = tick.where(F.col("landed_at") < cutoff), tick.where(F.col("landed_at") >= cutoff)
     root = storage_root(spark)
     gold0, state0 = incremental.initial_build(companies, subs, early, as_of(spark))
-    gold0 = layers.write_layer_table(spark, gold0, GOLD, "company_monthly_metrics", root)
-    state0 = layers.write_layer_table(spark, state0, GOLD, "support_state", root)
-    gold1, state1 = incremental.apply_increment(gold0, state0, companies, subs, tick, late,
-                                                as_of(spark))
-    gold1, state1 = layers.cut_lineage(gold1), layers.cut_lineage(state1)
-    layers.write_layer_table(spark, state1, GOLD, "support_state", root)
-    return layers.write_layer_table(spark, gold1, GOLD, "company_monthly_metrics", root)
+    layers.write_layer_table(spark, gold0, GOLD, "company_monthly_metrics", root, partition_by=["metric_month"])
+    layers.write_layer_table(spark, state0, GOLD, "support_state", root, partition_by=["ticket_month"])
+    return incremental.refresh_stored(spark, companies, subs, tick, late, root, as_of(spark))
 
 
 # --- models -----------------------------------------------------------------

@@ -42,6 +42,16 @@ def write_layer_table(spark: SparkSession, df: DataFrame, layer: str, table: str
     return spark.table(qualified(layer, table))
 
 
+def replace_partitions(spark: SparkSession, df: DataFrame, layer: str, table: str, root: str,
+                       partition_by: Sequence[str], fmt: str = "parquet") -> DataFrame:
+    """Replace the partitions of the stored table that ``df`` has rows for; the others stay as they are."""
+    (df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).save(table_path(root, layer, table)))
+    spark.catalog.recoverPartitions(qualified(layer, table))
+    spark.catalog.refreshTable(qualified(layer, table))
+    return spark.table(qualified(layer, table))
+
+
 def read_layer_table(spark: SparkSession, layer: str | None = None, table: str | None = None,
                      path: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Scan a stored table by catalog name, or by storage path."""

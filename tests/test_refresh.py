@@ -33,6 +33,26 @@ def test_increment_matches_full_rebuild_and_is_idempotent(spark, data_dir):
     assert _rows(gold2) == _rows(full)
 
 
+def test_only_touched_months_are_read_and_written(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    path = lambda: {r.path: r.changed for r in spark.table("`3_gold`.`company_monthly_metrics`").select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("changed")).distinct().collect()}
+    jobs.incremental_gold_refresh(spark, folder)
+    before, tick = path(), tables.raw_support_tickets(spark, folder)
+    late = tick.where(F.col("landed_at") >= utc_instant(dt.datetime(2026, 6, 25)))
+    companies, subs = cleaning.clean_companies(tables.raw_companies(spark, folder)), tables.raw_subscriptions(spark, folder)
+    months = incremental.touched_months(late)
+    root = spark.conf.get("revload.storageRoot")
+    again = _rows(incremental.refresh_stored(spark, companies, subs, tick, late, root, AS_OF))
+    after = path()
+    kept = {p for p, changed in before.items() if after.get(p) == changed}
+    months_of = lambda paths: {p.split("metric_month=")[1][:10] for p in paths}
+    assert months_of(set(before) - kept) == {str(m) for m in incremental.gold_months(months)} & months_of(before)
+    plan = tick.where(incremental.created_in(months))._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(created_at" in plan.split("PushedFilters")[1]
+    assert again == _rows(jobs.company_monthly_metrics(spark, folder))
+
+
 def test_medallion_rerun_gives_same_tables(spark, data_dir, tmp_path):
     folder = f"{data_dir}/sf0.001"
     raws = (tables.raw_companies(spark, folder), tables.raw_subscriptions(spark, folder),
