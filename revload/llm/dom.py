@@ -30,16 +30,20 @@ TOKENS = [
 #: Own tokens, tokens of any ancestor, then size, links, sentences, density, depth, place and siblings.
 WIDTH = 2 * len(TOKENS) + 13
 _SPLIT = re.compile(r"[a-z]+")
-_SPACE = re.compile(r"[ \t\n\r\f\xa0]+")
+_SPACE = re.compile(r"\s+")
 
 
 class Node:
-    """A block element, or a text block (``text`` is set) inside one."""
+    """An element, or a piece of text (``text`` is set) inside one.
 
-    __slots__ = ("tag", "parent", "children", "depth", "own", "above", "text", "chars", "linked", "ends", "tags", "blocks")
+    Inline elements belong to the text around them, except those whose attributes say that they are
+    something else, such as an advert. Pieces with the same ``block`` make one text block.
+    """
+
+    __slots__ = ("tag", "parent", "children", "depth", "own", "above", "text", "block", "open", "chars", "linked", "ends", "tags", "blocks")
 
     def __init__(self, tag: str, parent: Node | None, words: str = "") -> None:
-        self.tag, self.parent, self.children, self.text = tag, parent, [], None
+        self.tag, self.parent, self.children, self.text, self.block, self.open = tag, parent, [], None, 0, 0
         self.depth = parent.depth + 1 if parent else 0
         found = set(_SPLIT.findall(words.lower()))
         self.own = tuple(bool(found & group) for group in TOKENS)
@@ -53,16 +57,37 @@ class _Builder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("page", None)
         self.at, self.silent, self.links, self.parts, self.linked = self.root, [], 0, [], 0
-
-    def finish_block(self) -> None:
-        text = _SPACE.sub(" ", "".join(self.parts)).strip(" ")
-        if text:
+        self.block, self.last = 0, None  # number of the text block, and its last piece so far
+        self.inline: list[tuple[str, Node | None]] = []  # open inline elements, with a node if they have one
+
+    def finish_piece(self) -> None:
+        text = _SPACE.sub(" ", "".join(self.parts))
+        if self.last is None:
+            text = text.lstrip(" ")
+        if text == " ":
+            self.last.text = self.last.text.rstrip(" ") + " "
+        elif text:
             leaf = Node("#text", self.at)
-            leaf.text, leaf.chars, leaf.linked = text, len(text), min(self.linked, len(text))
-            leaf.ends, leaf.blocks = sum(map(text.count, ".!?。؟")), 1
+            leaf.text, leaf.block, leaf.chars = text, self.block, len(text)
+            leaf.linked, leaf.ends, leaf.blocks = min(self.linked, len(text)), sum(map(text.count, ".!?。؟")), 1
             self.at.children.append(leaf)
+            self.last = leaf
         self.parts, self.linked = [], 0
 
+    def finish_block(self) -> None:
+        self.finish_piece()
+        if self.last:
+            self.last.text = self.last.text.rstrip(" ")
+            self.last.chars = len(self.last.text)
+            self.block, self.last = self.block + 1, None
+
+    def enter(self, tag: str, words: str) -> Node:
+        node = Node(tag, self.at, words)
+        node.open = len(self.inline)
+        self.at.children.append(node)
+        self.at = node
+        return node
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if (self.silent == ["head"] and tag not in IN_HEAD) or (tag == "body" and self.silent[:1] == ["head"] and "template" not in self.silent):
             self.silent = []
@@ -70,11 +95,17 @@ class _Builder(HTMLParser):
             if tag not in VOID:
                 self.silent.append(tag)
             return
+        words = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
         if tag in INLINE:
             self.at.tags += 1
             self.links += tag == "a"
             if tag == "br":
                 self.parts.append(" ")
+            if tag not in VOID:
+                foreign = any(set(_SPLIT.findall(words.lower())) & group for group in TOKENS[1:])
+                if foreign:
+                    self.finish_piece()
+                self.inline.append((tag, self.enter(tag, words) if foreign else None))
             return
         self.finish_block()
         if tag in VOID:
@@ -83,11 +114,9 @@ class _Builder(HTMLParser):
             self.silent.append(tag)
             return
         if self.at.tag == "p" or self.at.tag in ENDS.get(tag, ()):
+            del self.inline[self.at.open:]
             self.at = self.at.parent
-        words = " ".join([tag, *(value or "" for name, value in attrs if name in ("class", "id", "role"))])
-        node = Node(tag, self.at, words)
-        self.at.children.append(node)
-        self.at = node
+        self.enter(tag, f"{tag} {words}")
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
@@ -102,6 +131,9 @@ class _Builder(HTMLParser):
                 return
         if tag in INLINE:
             self.links = max(0, self.links - (tag == "a" and not self.silent))
+            places = [k for k, (name, _) in enumerate(self.inline) if name == tag]
+            if places and not self.silent:
+                self.leave_inline(places[-1])
             return
         node = self.at
         while node and node.tag != tag:
@@ -109,8 +141,17 @@ class _Builder(HTMLParser):
         if node and node.parent:
             self.silent = []  # left open inside the element that ends here
             self.finish_block()
+            del self.inline[node.open:]
             self.at, self.links = node.parent, 0
 
+    def leave_inline(self, place: int) -> None:
+        """Close the open inline element at ``place`` and those inside it."""
+        nodes = [node for _, node in self.inline[place:] if node]
+        if nodes and self.at in nodes:
+            self.finish_piece()
+            self.at = nodes[0].parent
+        del self.inline[place:]
+
     def handle_data(self, data: str) -> None:
         if self.silent == ["head"] and data.strip():
             self.silent = []

@@ -50,7 +50,11 @@ def sample_page(rng: random.Random) -> str:
         parts = [f"<h1>†{sentence()}</h1>"] if rng.random() < 0.8 else []
         for _ in range(rng.randint(1, 14)):
             kind = rng.random()
-            if kind < 0.75:
+            if kind < 0.12:
+                tag, other = rng.choice(["span", "a", "small", "em"]), rng.choice([4, 4, 6, 3, 7])
+                aside = f"<{tag}{attribute(other)}>{rng.choice([sentence(), word(), f'{word()} {word()}'])}</{tag}>"
+                parts.append(f"<p>†{prose(3)}{aside}{rng.choice(['', f' †{prose(3)}'])}</p>")
+            elif kind < 0.75:
                 parts.append(f"<p>†{prose()}{link() if rng.random() < 0.2 else ''}" + rng.choice(["</p>", "</p>", ""]))
             elif kind < 0.83:
                 parts.append(f"<h2>†{word()} {word()}</h2>")
@@ -73,7 +77,7 @@ def labelled_nodes(page: str) -> tuple[np.ndarray, np.ndarray]:
     nodes = parse_page(page)
     marked = dict.fromkeys(map(id, nodes), 0)
     for node in reversed(nodes):
-        if node.text and node.text.startswith("†"):
+        if node.text and node.text.lstrip().startswith("†"):
             marked[id(node)] = 1
         elif not node.text:
             marked[id(node)] = sum(marked[id(child)] * child.blocks for child in node.children) / max(1, node.blocks)
@@ -142,13 +146,18 @@ def choose(nodes: list[Node], probability: np.ndarray) -> list[str]:
         else:
             apart = -np.inf
         best[key] = (keep[key], drop[key], apart)
-    texts, decided = [], {}
+    texts, decided, block = [], {}, None
     for node in nodes:
         above = decided.get(id(node.parent), 2)
         decided[id(node)] = above if above < 2 else int(np.argmax(best[id(node)]))
         if node.text and decided[id(node)] == 0:
-            texts.append(node.text)
-    return texts
+            if node.block == block:
+                texts[-1] += node.text
+            else:
+                texts.append(node.text)
+            block = node.block
+    # Where a piece was dropped, the spaces on both sides of it meet.
+    return [" ".join(text.split()) for text in texts]
 
 
 def extract_text(pages: DataFrame, trees: Trees) -> DataFrame:

@@ -12,11 +12,20 @@ def trees(spark):
     return train(spark)
 
 
+def article_blocks(page):
+    """The marked pieces of a page's text, those of a block together."""
+    blocks = {}
+    for node in parse_page(page):
+        if node.text and node.text.lstrip()[0] == "†":
+            blocks[node.block] = blocks.get(node.block, "") + node.text.replace("†", "")
+    return [" ".join(text.split()) for text in blocks.values()]
+
+
 def test_held_out_pages(spark, trees):
     """Pages made by the same rules but not seen in training: nearly every character is judged right."""
     rng = random.Random(12345)
     pages = [sample_page(rng) for _ in range(200)]
-    want = ["\n".join(n.text.replace("†", "") for n in parse_page(p) if n.text and n.text[0] == "†") for p in pages]
+    want = ["\n".join(article_blocks(p)) for p in pages]
     rows = spark.createDataFrame([(i, "u", p.replace("†", "")) for i, p in enumerate(pages)], "page_id long, url string, html string")
     got = {r.page_id: r.text for r in extract_text(rows, trees).collect()}
     lines = [(set(got[i].split("\n")), set(w.split("\n"))) for i, w in enumerate(want)]
@@ -37,6 +46,20 @@ def test_text_is_whole_and_clean(spark, trees):
     assert extract_text(pages.limit(0), trees).count() == 0
 
 
+@pytest.mark.parametrize("inside, text", [
+    ("Real text stands here. <span class='advert'>Buy shoes now!</span>", "Real text stands here."),
+    ("Real text <span class=sponsored>Buy <span>shoes</span> now!</span> goes on after it.", "Real text goes on after it."),
+    ("Real text stands here.<a class='share-link' href=/s>Share</a> It goes on.", "Real text stands here. It goes on."),
+    ("Real <em class=strong>text</em> <span class=name>stands</span> here<b>.</b>", "Real text stands here."),
+    ("\u2003Real\u3000text\x0b\u2009stands\x85 \xa0here.\u2028", "Real text stands here."),
+    ("Real text <span class=ad>Buy now!<p>stands here.", "Real text"),
+])
+def test_inline_parts_and_spaces(spark, trees, inside, text):
+    html = f"<nav><a href=/>Home</a></nav><article><h1>A title</h1><p>{inside}</p></article><footer>&copy; someone</footer>"
+    page = spark.createDataFrame([(1, "u", html)], "page_id long, url string, html string")
+    assert extract_text(page, trees).first().text.split("\n")[:2] == ["A title", text]
+
+
 @pytest.mark.parametrize("page", [
     "<html><head><title>x</title><meta charset=utf-8><body><article><p>The text.</p></article>",
     "<head><title>x</title><script>var a;</script><article><p>The text.</p></article>",
