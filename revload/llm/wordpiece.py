@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 #: Marks the beginning of a word in the vocabulary.
 WORD_START = "\u2581"
 #: Words kept with their counts in a task, to count frequent words once.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 200_000, 50
 
 
 class PieceCounter:
@@ -114,7 +114,9 @@ def count_tokens(docs: DataFrame, pieces: Iterable[str], text: str = "text", key
                     if found is None:
                         if len(known) >= REMEMBERED_WORDS:
                             known.clear()
-                        found = known[word] = count(WORD_START + word)
+                        found = count(WORD_START + word)
+                        if len(word) <= REMEMBERED_LENGTH:
+                            known[word] = found
                     words += 1
                     tokens += found
                 n_words.append(words)
