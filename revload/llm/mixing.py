@@ -18,7 +18,7 @@ from revload.llm.common import sized
 from revload.sources.layers import cut_lineage
 
 #: Order keys are grouped by their leading bits, so that no task sorts a whole leaf.
-BUCKET_BITS = 16
+BUCKET_BITS = 12
 
 
 def word_count(text: Column) -> Column:
@@ -121,7 +121,9 @@ def mix_to_weights(docs: DataFrame, tree: Mapping[str, tuple[Column, Mapping[str
     # The prefix ends where its tokens would pass the rest: first the bucket, then the place in it.
     leaf = Window.partitionBy(*names)
     so_far = F.coalesce(F.sum("tokens").over(leaf.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    last = (placed.groupBy(*names, "rest", "bucket").agg(F.sum("tokens").alias("tokens"))
+    # The sums are stored first, or Spark would bring all rows of a leaf to the task of its window.
+    sums = cut_lineage(placed.groupBy(*names, "rest", "bucket").agg(F.sum("tokens").alias("tokens")))
+    last = (sums
             .withColumn("before", so_far)
             .where("before <= rest and before + tokens > rest")
             .select(*[F.col(n).alias(f"last_{n}") for n in names], F.col("bucket").alias("last_bucket"), "before"))
