@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revload.llm.common import sized
 from revload.sources.layers import cut_lineage
@@ -67,11 +68,22 @@ def text_counts(text: str) -> tuple[int, ...]:
             sum(len(w) <= 3 for w in words), int(np.count_nonzero(series[1:] == series[:-1])))
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts = [text_counts(value.as_py() or "") for value in batch.column(batch.num_columns - 1)]
-        columns = [pa.array(c, pa.int64()) for c in zip(*counts)] or [pa.array([], pa.int64())] * len(COUNTS)
-        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], [*batch.schema.names[:-1], *COUNTS])
+def _counted(rows: DataFrame, keep_text: bool = False) -> DataFrame:
+    """``rows`` with the ``COUNTS`` of their last column and ``x``, the ``FEATURES``."""
+    kept = len(rows.columns) - (not keep_text)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = [text_counts(value.as_py() or "") for value in batch.column(batch.num_columns - 1)]
+            columns = [pa.array(c, pa.int64()) for c in zip(*counts)] or [pa.array([], pa.int64())] * len(COUNTS)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:kept], *columns], [*batch.schema.names[:kept], *COUNTS])
+
+    schema = T.StructType(rows.schema.fields[:kept] + [T.StructField(c, T.LongType()) for c in COUNTS])
+    return rows.mapInArrow(count, schema).withColumn("x", F.array(*[F.expr(f).cast("double") for f, _ in FEATURES]))
+
+
+def _base_failed(min_words: int, max_repeated: int) -> Column:
+    return (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
 
 
 def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,13 +149,24 @@ def judge_quality(docs: DataFrame, min_words: int = 20, max_repeated: int = 30,
     no words. A null language or source is one of its own. Repeated rows count and return each;
     ``mark``, a hash of the text, tells rows with the same ``doc_id`` apart. Other columns are ignored.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    columns = f"doc_id {kind}, lang string, source string, mark long, " + ", ".join(f"{c} long" for c in COUNTS)
-    counted = (docs.select("doc_id", F.col("lang").cast("string"), F.col("source").cast("string"), F.xxhash64("text").alias("mark"), "text")
-               .mapInArrow(_count, columns))
-    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    measured = cut_lineage(counted.withColumns({"base_failed": failed, "x": F.array(*[F.expr(f).cast("double") for f, _ in FEATURES])}))
+    counted = _counted(docs.select("doc_id", F.col("lang").cast("string"), F.col("source").cast("string"), F.xxhash64("text").alias("mark"), "text"))
+    measured = cut_lineage(counted.withColumn("base_failed", _base_failed(min_words, max_repeated)))
     known = core_estimates(measured.where("not base_failed").select("lang", "source", "x"))
     return (measured.join(known, F.expr("lang <=> of_lang and source <=> of_source"), "left")
             .select("doc_id", "mark", *COUNTS, "base_failed", _distance().alias("distance"))
             .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= max_distance)))
+
+
+def keep_good(docs: DataFrame, min_words: int = 20, max_repeated: int = 30, max_distance: float = 40.0) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns.
+
+    Texts are counted twice, for the estimates and for the verdicts, so that no text has to
+    move between tasks: each row is judged where it is read.
+    """
+    origin = [F.col("lang").cast("string"), F.col("source").cast("string")]
+    passed = ~_base_failed(min_words, max_repeated)
+    known = core_estimates(cut_lineage(_counted(docs.select(*origin, "text")).where(passed).select("lang", "source", "x")))
+    rest = F.struct(F.lit(0).alias("none"), *[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("rest")
+    judged = _counted(docs.select(rest, *origin, "text"), keep_text=True).where(passed)
+    return (judged.join(known, F.expr("lang <=> of_lang and source <=> of_source")).where(_distance() <= max_distance)
+            .select(*[F.col("text") if c == "text" else F.col(f"rest.`{c}`") for c in docs.columns]))

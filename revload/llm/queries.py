@@ -14,7 +14,7 @@ from revload.llm import (decontamination, licenses, mixing, near_duplicates, nei
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in a uniform random order over 16 shards whose row counts differ by one at most."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return sharding.shuffle_into_shards(docs, shards=16).select(
+    return sharding.shuffle_into_shards(docs, shards=16, at_rest=True).select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.col("text").cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"),
         F.col("shard").cast("int").alias("shard"), F.col("slot").cast("long").alias("slot"),

@@ -1,6 +1,6 @@
 """A uniform shuffle of a table into shards of exactly equal size.
 
-The rows of every input partition are permuted locally. A communication matrix
+The rows of every block of the input are permuted locally. A communication matrix
 says how many of them go to each shard; it is drawn from the law that a uniform
 permutation of all rows would give (multivariate hypergeometric, row by row),
 so shard sizes are exact, and the exchange needs no central list of rows. Each
@@ -12,10 +12,15 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revload.llm.common import sized, stored
+from revload.sources.layers import cut_lineage
+
+#: Neighbouring rows of a file that are permuted together.
+BLOCK_ROWS = 1 << 16
 
 
 def hypergeometric(rng: np.random.Generator, good: int, bad: int, draws: int) -> int:
@@ -37,7 +42,7 @@ def hypergeometric(rng: np.random.Generator, good: int, bad: int, draws: int) ->
 
 
 def communication_matrix(rows: list[int], shards: int, seed: int) -> list[list[int]]:
-    """Rows that each input partition sends to each shard; shard totals differ by one at most."""
+    """Rows that each block of the input sends to each shard; shard totals differ by one at most."""
     rng = np.random.default_rng(seed)
     total = sum(rows)
     room = [total // shards + (j < total % shards) for j in range(shards)]
@@ -54,39 +59,42 @@ def communication_matrix(rows: list[int], shards: int, seed: int) -> list[list[i
     return matrix
 
 
-def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 11,
-                        chunk_rows: int = 5_000) -> DataFrame:
+def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 11, chunk_rows: int = 5_000,
+                        at_rest: bool = False) -> DataFrame:
     """All ``rows`` with ``shard`` (0 to ``shards`` - 1) and ``slot``, the place in the shard.
 
-    Slots of a shard run from 0 without gaps. Repeated, empty and null rows are
+    ``at_rest`` says that ``rows`` are whole stored files, just as Spark reads them; other rows are
+    stored first. Slots of a shard run from 0 without gaps. Repeated, empty and null rows are
     rows like any other; an empty table gives an empty one. Columns of the input
-    named ``shard`` or ``slot`` are replaced. The driver holds ``shards`` numbers
-    for every input partition. A shard is permuted in random chunks of about
-    ``chunk_rows`` rows, so no task holds a whole shard.
+    named ``shard`` or ``slot`` are replaced. The driver and the tasks hold ``shards`` numbers
+    for every ``BLOCK_ROWS`` rows. A shard is permuted in random chunks of about
+    ``chunk_rows`` rows, so no task holds a whole shard. What happens to a row depends on the
+    seed and its place in its file alone, so a task that is run again deals alike.
     """
     spark = rows.sparkSession
-    kept = rows.drop("shard", "slot")
-    permuted = (kept.select(F.struct(*[kept[f"`{c}`"] for c in kept.columns]).alias("row"),
-                            F.rand(seed).alias("draw"), F.rand(seed + 1).alias("place"))
-                .sortWithinPartitions("draw")
-                .select("row", "place", F.monotonically_increasing_id().alias("at")))
-    fixed = stored(permuted, "shuffle").select(
-        "row", "place", F.shiftright("at", 33).alias("part"), F.col("at").bitwiseAND((1 << 33) - 1).alias("at"))
-
-    parts = sorted(fixed.groupBy("part").count().collect())
-    matrix = communication_matrix([n for _, n in parts], shards, seed)
-    ends = spark.createDataFrame([(p, [int(x) for x in np.cumsum(sent)]) for (p, _), sent in zip(parts, matrix)],
-                                 "part long, ends array<long>")
-    chunks = max(1, math.ceil(sum(n for _, n in parts) / shards / chunk_rows))
-    dealt = fixed.join(sized(ends), "part").select(
-        "row", "place", "part", "at",
-        F.size(F.filter("ends", lambda end: end <= F.col("at"))).alias("shard"),
-        F.floor(F.col("place") * chunks).alias("chunk"))
+    files = rows if at_rest else stored(rows, "shuffle")
+    named = files.select(F.struct(*[files[f"`{c}`"] for c in files.columns if c.lower() not in ("shard", "slot")]).alias("row"),
+                         F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
+    blocks = sorted(named.groupBy("file", F.floor(F.col("at") / BLOCK_ROWS)).count().collect())
+    ends = [np.cumsum(sent) for sent in communication_matrix([n for *_, n in blocks], shards, seed)]
+    known = spark.sparkContext.broadcast({(file, block): (k, ends[k]) for k, (file, block, _) in enumerate(blocks)})
+
+    @F.pandas_udf("int")
+    def dealt_to(file: pd.Series, at: pd.Series) -> pd.Series:
+        shard = np.empty(len(at), np.int32)
+        for block, places in at.groupby([file, at // BLOCK_ROWS]).indices.items():
+            number, until = known.value[block]
+            order = np.random.default_rng([seed, number]).permutation(until[-1])
+            shard[places] = np.searchsorted(until, order[at.to_numpy()[places] % BLOCK_ROWS], "right")
+        return pd.Series(shard)
 
+    chunks = max(1, math.ceil(sum(n for *_, n in blocks) / shards / chunk_rows))
+    dealt = named.select("row", "file", "at", dealt_to("file", "at").alias("shard"),
+                         F.pmod(F.xxhash64(F.lit(seed), "file", "at"), F.lit(chunks)).alias("chunk"))
     before = Window.partitionBy("shard").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (dealt.groupBy("shard", "chunk").count()
                .select("shard", "chunk", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset")))
-    inside = Window.partitionBy("shard", "chunk").orderBy("place", "part", "at")
+    inside = Window.partitionBy("shard", "chunk").orderBy(F.xxhash64(F.lit(seed + 1), "file", "at"), "file", "at")
     return (dealt.withColumn("rank", F.row_number().over(inside))
-            .join(sized(offsets), ["shard", "chunk"])
+            .join(sized(cut_lineage(offsets)), ["shard", "chunk"])
             .select("row.*", "shard", (F.col("offset") + F.col("rank") - 1).alias("slot")))
