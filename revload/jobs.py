@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revload.functions.dates import utc_instant
-from revload.operators import (cleaning, history, outcomes, quality, reports, revenue, sketches, support, timeline,
+from revload.operators import (billing_log, cleaning, history, outcomes, quality, reports, revenue, sketches, support, timeline,
                                versions)
 from revload.plans import gold, incremental, medallion, publishing
 from revload.schemas import BRONZE, GOLD, SILVER
@@ -605,3 +605,21 @@ def lasting_load_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Customers whose support load moved to a lastingly different level, and since when."""
     load = support.support_load_score(dedup_support_tickets(spark, folder))
     return outcomes.lasting_load_changes(load, _silver_companies(spark, folder), as_of(spark))
+
+
+# --- subscription log and support costs ------------------------------------------
+
+def plan_migrations(spark: SparkSession, folder: str) -> DataFrame:
+    """Between which plans customers and revenue move each month."""
+    return billing_log.plan_migrations(tables.subscription_events(spark, folder))
+
+
+def reconcile_billing(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscriptions whose current billing disagrees with their event log, and why."""
+    return billing_log.reconcile_billing(_current_subscriptions(spark, folder), tables.subscription_events(spark, folder), as_of(spark))
+
+
+def account_profitability(spark: SparkSession, folder: str) -> DataFrame:
+    """What a year's revenue leaves after the real cost of support, per customer and industry."""
+    return billing_log.account_profitability(_silver_companies(spark, folder), _current_subscriptions(spark, folder),
+                                             dedup_support_tickets(spark, folder), tables.support_rates(spark, folder), as_of(spark))

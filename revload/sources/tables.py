@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-RAW_TABLES = ("raw_companies", "raw_subscriptions", "raw_support_tickets", "landing_lines")
+RAW_TABLES = ("raw_companies", "raw_subscriptions", "raw_support_tickets", "landing_lines",
+              "subscription_events", "support_rates")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,3 +27,11 @@ def raw_support_tickets(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "landing_lines")
+
+
+def subscription_events(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "subscription_events")
+
+
+def support_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "support_rates")

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from revload import jobs
-from revload.operators import accounts_sql, analyses_sql, history_sql, quality_sql, reports_sql
+from revload.operators import accounts_sql, analyses_sql, billing_log_sql, history_sql, quality_sql, reports_sql
 from revload.plans import gold_sql
 
 CASES = {
@@ -75,6 +75,9 @@ CASES = {
     "renewal_worklist": accounts_sql.RENEWAL_WORKLIST_SQL,
     "support_cost_per_plan": accounts_sql.SUPPORT_COST_PER_PLAN_SQL,
     "zero_month_effect": accounts_sql.ZERO_MONTH_EFFECT_SQL,
+    "plan_migrations": billing_log_sql.PLAN_MIGRATIONS_SQL,
+    "reconcile_billing": billing_log_sql.RECONCILE_BILLING_SQL,
+    "account_profitability": billing_log_sql.ACCOUNT_PROFITABILITY_SQL,
     "company_history": history_sql.COMPANY_HISTORY_SQL,
     "support_load_by_past_industry": history_sql.SUPPORT_LOAD_BY_PAST_INDUSTRY_SQL,
     "restated_mrr": history_sql.RESTATED_MRR_SQL,
@@ -105,7 +108,7 @@ def duck(data_dir):
     for folder in FOLDERS:
         con = duckdb.connect()
         con.execute("SET TimeZone='UTC'")
-        for t in ["raw_companies", "raw_subscriptions", "raw_support_tickets", "landing_lines"]:
+        for t in ["raw_companies", "raw_subscriptions", "raw_support_tickets", "landing_lines", "subscription_events", "support_rates"]:
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{folder}/{t}.parquet'")
         cons[folder] = con
     return cons
