@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from revload.session import storage_root
 
 #: What may be sent to every executor: rows, and bytes of their values.
-BROADCAST_ROWS, BROADCAST_BYTES = 200_000, 32 << 20
+BROADCAST_ROWS, BROADCAST_BYTES = 200_000, 64 << 20
 
 
 def _bytes(name: str, kind: T.DataType) -> Column:
