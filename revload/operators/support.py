@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from revload.functions.dates import utc_instant, utc_month
 from revload.functions.telemetry import is_high, parse_priority, parse_telemetry
 from revload.operators.joins import join_spread
-from revload.operators.timeline import bounds_scalars
+from revload.operators.timeline import bounds_scalars, month_sequence
 
 LOAD_TYPE = "decimal(23,2)"
 
@@ -62,67 +62,69 @@ def attach_support_metrics(companies: DataFrame, support: DataFrame, lo: Column,
     calendar match no grid row. Like the dense table, the grid is generated
     after a per-company join, so it is never shuffled.
     """
-    maps = months_by_company(support, "ticket_month", ["priority_tickets", "support_load_score"],
-                             lo, hi, "_support")
-    cur = F.try_element_at(F.col("_support"), F.col("metric_month"))
+    lists = months_by_company(support, "ticket_month", ["priority_tickets", "support_load_score"],
+                              lo, hi, "_support")
     return (companies.select("company_id", "company_name", "industry")
-            .join(maps, "company_id", "left")
+            .join(lists, "company_id", "left")
             .select("company_id", "company_name", "industry",
-                    F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).alias("metric_month"),
-                    "_support")
+                    F.posexplode(month_sequence(lo, hi)).alias("_at", "metric_month"), "_support")
+            .withColumn("_support", F.get("_support", F.col("_at")))
             .select("company_id", "company_name", "industry", "metric_month",
-                    cur.getField("priority_tickets").alias("priority_tickets"),
-                    cur.getField("support_load_score").alias("support_load_score")))
+                    "_support.priority_tickets", "_support.support_load_score"))
 
 
 def months_by_company(monthly: DataFrame, month_col: str, value_cols: list[str],
                       lo: Column, hi: Column, name: str) -> DataFrame:
-    """One row per company: a map from calendar month to that month's values.
+    """One row per company: its months' values, listed by their place in the calendar.
 
-    ``monthly`` is already one row per (company, month), so each map holds at
+    ``monthly`` is already one row per (company, month), so each list holds at
     most one entry per calendar month (months outside ``lo..hi`` are dropped):
     its size is bounded by the calendar, never by the company's row count.
+    Months without values are NULL; the list ends with the last month that has any.
     """
+    number = lambda month: F.year(month) * 12 + F.month(month)
+    found = F.sort_array(F.collect_list(F.struct(
+        (number(month_col) - number(lo)).alias("at"), F.struct(*value_cols).alias("values"))))
+    empty = lambda entry, months: F.array_repeat(F.when(F.lit(False), entry["values"]), months)
+    with_gap_before = lambda entry, i: F.concat(
+        empty(entry, entry["at"] - F.coalesce(F.get("_found", i - 1)["at"], F.lit(-1)) - 1), F.array(entry["values"]))
     return (monthly.where(F.col("company_id").isNotNull()
                           & (F.col(month_col) >= lo) & (F.col(month_col) <= hi))
-            .groupBy("company_id")
-            .agg(F.map_from_entries(F.collect_list(
-                F.struct(F.col(month_col), F.struct(*[F.col(c) for c in value_cols]))))
-                .alias(name)))
+            .groupBy("company_id").agg(found.alias("_found"))
+            .select("company_id", F.flatten(F.transform("_found", with_gap_before)).alias(name)))
 
 
 def dense_company_months(companies: DataFrame, mrr: DataFrame, support: DataFrame,
                          lo: Column, hi: Column) -> DataFrame:
     """The zero-filled company-month table with ``prev_priority_tickets``.
 
-    MRR and support aggregates are folded into per-company month maps and
+    MRR and support aggregates are folded into per-company lists of months and
     joined to the companies on ``company_id`` alone, then each company row
-    generates its calendar months and looks its values up. The join moves
-    one row per company; the dense grid, the largest set in the model, is
-    generated after it and never shuffled. The previous month's count is a
-    lookup one month back (NULL in the first calendar month, 0 when the
-    company had no tickets that month).
+    generates its calendar months and takes each month's values from their
+    place in the lists. The join moves one row per company; the dense grid, the
+    largest set in the model, is generated after it and never shuffled. The
+    previous month's count stands one place before (NULL in the first calendar
+    month, 0 when the company had no tickets that month).
     """
-    mrr_maps = months_by_company(mrr, "metric_month", ["mrr"], lo, hi, "_mrr")
-    support_maps = months_by_company(support, "ticket_month",
-                                     ["priority_tickets", "support_load_score"], lo, hi, "_support")
-    month = F.col("metric_month")
-    cur = F.try_element_at(F.col("_support"), month)
-    prev = F.try_element_at(F.col("_support"), F.add_months(month, -1))
+    mrr_lists = months_by_company(mrr, "metric_month", ["mrr"], lo, hi, "_mrr")
+    support_lists = months_by_company(support, "ticket_month",
+                                      ["priority_tickets", "support_load_score"], lo, hi, "_support")
+    at = F.col("_at")
+    cur, prev = F.get("_support", at), F.get("_support", at - 1)
     return (companies.select("company_id", "company_name", "industry")
-            .join(mrr_maps, "company_id", "left")
-            .join(support_maps, "company_id", "left")
+            .join(mrr_lists, "company_id", "left")
+            .join(support_lists, "company_id", "left")
             .select("company_id", "company_name", "industry",
-                    F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).alias("metric_month"),
+                    F.posexplode(month_sequence(lo, hi)).alias("_at", "metric_month"),
                     "_mrr", "_support")
             .select("company_id", "company_name", "industry", "metric_month",
-                    F.coalesce(F.try_element_at(F.col("_mrr"), month).getField("mrr"), F.lit(0))
+                    F.coalesce(F.get("_mrr", at).getField("mrr"), F.lit(0))
                     .cast("decimal(20,2)").alias("mrr"),
                     F.coalesce(cur.getField("priority_tickets"), F.lit(0)).cast("bigint")
                     .alias("priority_tickets"),
                     F.coalesce(cur.getField("support_load_score"), F.lit(0)).cast(LOAD_TYPE)
                     .alias("support_load_score"),
-                    F.when(month == lo, F.lit(None).cast("bigint"))
+                    F.when(at == 0, F.lit(None).cast("bigint"))
                     .otherwise(F.coalesce(prev.getField("priority_tickets"), F.lit(0)).cast("bigint"))
                     .alias("prev_priority_tickets")))
 

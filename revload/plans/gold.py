@@ -1,12 +1,12 @@
 """The gold Company x Month model.
 
 Plan shape: tickets and subscription months are each reduced to one row per
-(company_id, month) with partial aggregation, then to one small month map per
-company. The maps meet the company dimension on ``company_id`` alone, and only
+(company_id, month) with partial aggregation, then to one short list of months per
+company. The lists meet the company dimension on ``company_id`` alone, and only
 then does each company row generate its calendar months (a ``Generate`` from
 the calendar bounds, read as scalar subqueries). The dense grid, the largest
 set in the model, is never shuffled, and the previous month's high-priority
-count is a map lookup rather than a window over the grid.
+count stands one place before in the list, so no window over the grid is needed.
 """
 
 from __future__ import annotations
