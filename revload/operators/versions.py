@@ -18,6 +18,9 @@ SUBSCRIPTION_EXTRACT_DATE = r"extract-(\d{4}-\d{2}-\d{2})\.csv"
 #: Of several rows of a subscription in one extract, the greatest by these columns counts.
 SUBSCRIPTION_ORDER = ["status", "end_date", "monthly_amount", "start_date", "plan_name", "company_id"]
 
+#: Of several rows of a ticket, the greatest by these columns counts.
+TICKET_ORDER = ["landed_at", "source_file", "status", "resolution_time_hours", "telemetry_metadata"]
+
 
 def latest_per_key(df: DataFrame, key: str, order: list[Column | str]) -> DataFrame:
     """One row per ``key``: the greatest by ``order`` (NULLs smallest), then by
@@ -33,9 +36,7 @@ def dedup_support_tickets(raw_tickets: DataFrame) -> DataFrame:
     """Latest landed version of each ticket (ties: greatest source file,
     status, hours, telemetry)."""
     cols = raw_tickets.columns
-    return latest_per_key(raw_tickets, "ticket_id",
-                          ["landed_at", "source_file", "status", "resolution_time_hours",
-                           "telemetry_metadata"]).select(*cols)
+    return latest_per_key(raw_tickets, "ticket_id", TICKET_ORDER).select(*cols)
 
 
 def company_export_date(source_file: str) -> Column:
