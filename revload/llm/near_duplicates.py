@@ -27,6 +27,8 @@ PLACES = BANDS * ROWS
 SIMILARITY = 0.8
 #: Bytes of text of one band that are compared in one piece.
 BLOCK_BYTES = 8 << 20
+#: Texts of a larger band that all of its pieces are compared with first.
+HEADS = 4
 #: Texts for which signatures are computed at a time.
 TEXTS_AT_ONCE = 256
 
@@ -68,20 +70,49 @@ def _links(group: pa.Table) -> pa.Table:
     return pa.table({"left": pa.array(left, pa.int64()), "right": pa.array(right, pa.int64())})
 
 
+def _compared(meeting: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between the texts that ``meeting`` (``band``, ``one``, ``two``, ``node``, ``class``) brings together."""
+    return cut_lineage(meeting.select("band", "one", "two", "node", "class").join(texts.select("node", "text"), "node")
+                       .groupBy("band", "one", "two").applyInArrow(_links, "left long, right long"))
+
+
 def link_bands(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Links between texts of different classes that share a band.
 
     ``members`` has ``band``, ``node`` and ``class``; ``texts`` has ``node``, ``bytes`` and
-    ``text``. The texts of a large band are cut into blocks, and every two blocks meet.
+    ``text``. The texts of a large band are cut into blocks, which are compared within
+    themselves and with a few texts of the whole band. That settles most groups of copies;
+    only texts outside the band's largest class then meet the other blocks.
     """
-    sized_up = members.join(texts.select("node", "bytes"), "node")
-    blocks = (sized_up.groupBy("band").agg(F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("blocks"), F.min("class").alias("low"), F.max("class").alias("high"))
-              .where("low < high").select("band", F.greatest("blocks", F.lit(1)).cast("int").alias("blocks")))
-    placed = members.join(blocks, "band").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    meeting = placed.select("band", "node", "class", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    return cut_lineage(meeting.join(texts.select("node", "text"), "node")
-                       .groupBy("band", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
-                       .applyInArrow(_links, "left long, right long"))
+    members = members.join(texts.select("node", "bytes"), "node")
+    blocks = lambda size: F.greatest(F.ceil(size / BLOCK_BYTES), F.lit(1)).cast("int")
+    place = lambda count: F.pmod(F.xxhash64("node"), count).cast("int")
+    bands = cut_lineage(members.groupBy("band").agg(blocks(F.sum("bytes")).alias("blocks"), F.min("class").alias("low"), F.max("class").alias("high"))
+                        .where("low < high").select("band", "blocks"))
+    alone = members.join(bands, "band").select("band", "node", "class", place("blocks").alias("one"))
+    crowded = bands.where("blocks > 1")
+    if crowded.isEmpty():
+        return _compared(alone.withColumn("two", F.col("one")), texts)
+
+    crowd = cut_lineage(members.join(crowded, "band"))
+    heads = (crowd.groupBy("band", "blocks")
+             .agg(F.array(*[F.min(F.struct(F.xxhash64(F.lit(k), "node").alias("order"), "node", "class")) for k in range(HEADS)]).alias("heads"))
+             .select("band", "blocks", F.explode("heads").alias("head"))
+             .select("band", "head.node", "head.class", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("one")))
+    first = _compared(alone.unionByName(heads).distinct().withColumn("two", F.col("one")), texts)
+
+    known = crowd.where("node != class").select(F.col("node").alias("left"), F.col("class").alias("right"))
+    crowd = cut_lineage(_classed(crowd.select("band", "node", "bytes"), components(first.unionByName(known))))
+    sides = (crowd.groupBy("band", "class").agg(F.sum("bytes").alias("size")).groupBy("band")
+             .agg(F.max(F.struct("size", "class")).alias("main"), F.sum("size").alias("size"), F.count("*").alias("classes"))
+             .where("classes > 1").select("band", F.col("main.class").alias("main"), blocks(F.col("main.size")).alias("settled"),
+                                          blocks(F.col("size") - F.col("main.size")).alias("open")))
+    is_open = F.col("class") != F.col("main")
+    block = F.when(is_open, place("open")).otherwise(F.col("open") + place("settled"))
+    last = F.when(is_open, F.col("open") + F.col("settled")).otherwise(F.col("open")) - 1
+    meeting = (crowd.join(sides, "band").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+               .withColumn("one", F.least("block", "other")).withColumn("two", F.greatest("block", "other")))
+    return first.unionByName(_compared(meeting, texts))
 
 
 def components(links: DataFrame) -> DataFrame:
