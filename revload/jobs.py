@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from revload.functions.dates import utc_instant
 from revload.operators import (billing_log, cleaning, history, outcomes, quality, reports, revenue, sketches, support, timeline,
-                               versions)
+                               versions, workload)
 from revload.plans import gold, incremental, medallion, publishing
 from revload.schemas import BRONZE, GOLD, SILVER
 from revload.session import storage_root
@@ -607,6 +607,11 @@ def lasting_load_changes(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.lasting_load_changes(load, _silver_companies(spark, folder), as_of(spark))
 
 
+def support_workload_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Most tickets in work at once and hours of work per day, to plan support staffing."""
+    return workload.support_workload_peaks(dedup_support_tickets(spark, folder), as_of(spark))
+
+
 # --- subscription log and support costs ------------------------------------------
 
 def plan_migrations(spark: SparkSession, folder: str) -> DataFrame:

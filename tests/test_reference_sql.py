@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from revload import jobs
-from revload.operators import accounts_sql, analyses_sql, billing_log_sql, history_sql, quality_sql, reports_sql
+from revload.operators import accounts_sql, analyses_sql, billing_log_sql, history_sql, quality_sql, reports_sql, workload_sql
 from revload.plans import gold_sql
 
 CASES = {
@@ -84,6 +84,7 @@ CASES = {
     "revenue_after_spikes": history_sql.REVENUE_AFTER_SPIKES_SQL,
     "customer_survival": history_sql.CUSTOMER_SURVIVAL_SQL,
     "lasting_load_changes": history_sql.LASTING_LOAD_CHANGES_SQL,
+    "support_workload_peaks": workload_sql.SUPPORT_WORKLOAD_PEAKS_SQL,
 }
 FOLDERS = ["sf0.01", "odd"]
 
