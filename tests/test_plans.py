@@ -38,3 +38,8 @@ def test_windows_are_partitioned(spark, data_dir):
         plan = _plan(df)
         windows = re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan)
         assert windows and all(keys.strip() for keys in windows)
+
+
+def test_monthly_revenue_is_never_broadcast(spark, data_dir):
+    """Its size is guessed from the subscriptions, which are many times smaller."""
+    assert "BroadcastHashJoin" not in _plan(jobs.industry_revenue_retention(spark, f"{data_dir}/sf0.001"))
