@@ -43,3 +43,10 @@ def test_windows_are_partitioned(spark, data_dir):
 def test_monthly_revenue_is_never_broadcast(spark, data_dir):
     """Its size is guessed from the subscriptions, which are many times smaller."""
     assert "BroadcastHashJoin" not in _plan(jobs.industry_revenue_retention(spark, f"{data_dir}/sf0.001"))
+
+
+def test_plan_months_are_never_broadcast(spark):
+    from revload.operators.reports import support_cost_per_plan
+    dense = spark.range(1).selectExpr("string(id) company_id", "current_date() metric_month", "1.00BD mrr", "1.00BD support_load_score")
+    covered = spark.range(1).selectExpr("string(id) company_id", "current_date() metric_month", "'Team' plan_name", "1.00BD monthly_amount")
+    assert "BroadcastHashJoin" not in _plan(support_cost_per_plan(dense, covered))
