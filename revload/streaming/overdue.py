@@ -1,78 +1,72 @@
 """Alerts on tickets that stay unsolved too long, raised by the clock of the ticket stream.
 
-Every ticket keeps a few numbers in the streaming state and sets a timer for its
-deadline. The timer goes off when rows of any tickets have landed after it, so an overdue
-ticket is reported although nothing more is heard of it.
+The streaming state keeps a few numbers for every ticket. Whenever rows of any tickets move
+the clock, the tickets whose deadline it has passed since are looked up by the time at which
+they were opened, so an overdue ticket is reported although nothing more is heard of it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from revload.streaming.tickets import read_latest, run_batches, upsert_batch
+from revload.streaming.tickets import read_latest, resolved_rows, run_batches, upsert_batch
 
 OVERDUE_SCHEMA = T.StructType([
     T.StructField("ticket_id", T.StringType()), T.StructField("company_id", T.StringType()),
     T.StructField("opened_at", T.TimestampType()), T.StructField("deadline", T.TimestampType()),
     T.StructField("solved_at", T.TimestampType())])
-_ALERT = "ticket_id string, company_id string, opened long, deadline long, solved long"
-#: Microseconds of the first open and first solved row, the company of the former, and whether an alert was raised.
-_STATE = "opened long, company_id string, solved long, raised boolean"
+#: Microseconds of a ticket's first open, first solved and last row, and the company of the first.
+_FOLLOWED = T.StructType([
+    T.StructField("ticket_id", T.StringType()), T.StructField("company_id", T.StringType()),
+    T.StructField("opened", T.LongType()), T.StructField("solved", T.LongType()), T.StructField("landed", T.LongType())])
 
 
-def overdue_tickets(stream: DataFrame, hours: int = 168, disorder_ms: int = 0) -> DataFrame:
-    """A row for each alert that is raised or completed by a late solution.
+def followed_tickets(stream: DataFrame) -> DataFrame:
+    """When each ticket was first reported open and solved, for every ticket that rows arrived for.
 
-    A ticket is due ``hours`` after its first open row landed. Rows may land up to ``disorder_ms``
-    out of order; alerts come that much later. The state holds a row per ticket for good, or a
-    repeated row could start a settled ticket anew.
+    The streaming state holds a row per ticket for good, or a repeated row could start a settled ticket anew.
     """
-    allowed = hours * 3_600_000_000
-
-    def follow(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        opened, company, solved, raised = before = state.get if state.exists else (None, None, None, False)
-        for rows in batches:
-            for status, owner, landed in zip(rows["status"], rows["company_id"], rows["landed"]):
-                if status == "solved":
-                    solved = min(landed, solved or landed)
-                elif status == "open":
-                    if opened is None or landed < opened:
-                        opened, company = landed, None
-                    if landed == opened and owner is not None:
-                        company = max(owner, company or owner)
-        late = opened is not None and (solved is None or solved > opened + allowed)
-        raised = raised or (late and state.hasTimedOut)
-        after = (opened, company, solved, raised)
-        if after != before:
-            state.update(after)
-        if late and not raised:
-            # The watermark stays a millisecond behind the latest row, and a timer waits until it is passed.
-            state.setTimeoutTimestamp(max((opened + allowed) // 1000 - 1, state.getCurrentWatermarkMs() + 1))
-        if raised and after != before:
-            yield pd.DataFrame({"ticket_id": [key[0]], "company_id": [company], "opened": [opened], "deadline": [opened + allowed],
-                                "solved": pd.array([solved], dtype="Int64")})
-
-    # Rows of any status move the clock, so none is filtered out here.
-    rows = (stream.withWatermark("landed_at", f"{disorder_ms + 1} milliseconds")
-            .select("ticket_id", "company_id", F.lower(F.trim("status")).alias("status"), "landed_at", F.unix_micros("landed_at").alias("landed")))
-    alerts = rows.groupBy("ticket_id").applyInPandasWithState(follow, _ALERT, _STATE, "update", GroupStateTimeout.EventTimeTimeout)
-    return alerts.select("ticket_id", "company_id", F.timestamp_micros("opened").alias("opened_at"),
-                         F.timestamp_micros("deadline").alias("deadline"), F.timestamp_micros("solved").alias("solved_at"))
+    status, landed = F.lower(F.trim("status")), F.unix_micros("landed_at")
+    # The greatest is the earliest row and, of several, the one with the greatest company.
+    first = F.max(F.when(status == "open", F.struct((-landed).alias("before"), "company_id")))
+    return (stream.groupBy("ticket_id")
+            .agg(first.alias("first"), F.min(F.when(status == "solved", landed)).alias("solved"), F.max(landed).alias("landed"))
+            .select("ticket_id", "first.company_id", (-F.col("first.before")).alias("opened"), "solved", "landed"))
 
 
 def overdue_tickets_stream(stream: DataFrame, table: str, checkpoint: str, hours: int = 168, disorder_ms: int = 0,
                            available_now: bool = True) -> None:
-    """Keep the table of overdue tickets current while rows stream in, in the order in which they landed."""
-    run_batches(overdue_tickets(stream, hours, disorder_ms),
-                lambda df, i: upsert_batch(df, table, i, ["ticket_id"], OVERDUE_SCHEMA), checkpoint,
-                output_mode="update", available_now=available_now)
+    """Keep the table of overdue tickets current while rows stream in, in the order in which they landed.
+
+    A ticket is due ``hours`` after its first open row landed. Rows may land up to ``disorder_ms``
+    out of order; alerts come that much later. Each micro-batch raises the alerts that fell due
+    since the one before, and completes those whose solution came late.
+    """
+    allowed, disorder = hours * 3_600_000_000, disorder_ms * 1000
+
+    def raise_alerts(batch: DataFrame, batch_id: int) -> None:
+        upsert_batch(batch, f"{table}/followed", batch_id, ["ticket_id"], _FOLLOWED)
+        followed = resolved_rows(batch.sparkSession, f"{table}/followed", _FOLLOWED)
+        arrived = F.col("batch_id") == batch_id
+        before, clock = followed.agg(F.max(F.when(~arrived, F.col("landed"))), F.max("landed")).first()
+        if clock is None:
+            return
+        opened = F.col("opened")
+        due = opened < clock - disorder - allowed
+        # A ticket's first row may have turned out to be a little earlier than logged at first.
+        fell_due = due if before is None else due & (opened >= before - 2 * disorder - allowed)
+        latest = F.max_by(F.struct("company_id", "opened", "solved"), "batch_id")
+        alerts = (followed.where(arrived).unionByName(followed.where(fell_due & ~arrived))
+                  .groupBy("ticket_id").agg(latest.alias("now")).select("ticket_id", "now.*")
+                  .where(due & (F.col("solved").isNull() | (F.col("solved") > opened + allowed)))
+                  .select("ticket_id", "company_id", F.timestamp_micros("opened").alias("opened_at"),
+                          F.timestamp_micros(opened + allowed).alias("deadline"), F.timestamp_micros("solved").alias("solved_at")))
+        upsert_batch(alerts, f"{table}/alerts", batch_id, ["ticket_id"], OVERDUE_SCHEMA)
+
+    run_batches(followed_tickets(stream), raise_alerts, checkpoint, output_mode="update", available_now=available_now)
 
 
 def read_overdue_tickets(spark: SparkSession, table: str) -> DataFrame:
-    return read_latest(spark, table, ["ticket_id"], OVERDUE_SCHEMA).select(*OVERDUE_SCHEMA.fieldNames())
+    return read_latest(spark, f"{table}/alerts", ["ticket_id"], OVERDUE_SCHEMA).select(*OVERDUE_SCHEMA.fieldNames())
